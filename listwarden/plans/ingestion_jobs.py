@@ -180,3 +180,7 @@ def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
         for missing in C.missing_canonical_columns(C.fgn_canonical(variant)):
             found.append((dropped, missing))
     return spark.createDataFrame(found, "dropped string, missing string")
+
+
+def ingestion_run(*_a, **_k):
+    raise NotImplementedError

@@ -118,3 +118,11 @@ def public_screening_export(spark: SparkSession, folder: str) -> DataFrame:
     rep = screen_parties(spark, folder)
     return (rep.filter(F.col("tipo_match") != S.NO_MATCH)
                .select("id_tercero", "fuente", "tipo_match", "requiere_revision"))
+
+
+def _todo(*_a, **_k):
+    raise NotImplementedError
+
+
+scan_party_strings = score_embedding = rescreen_changed_records = listing_change_events = _todo
+parties_csv_sink = _todo
