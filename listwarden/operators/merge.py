@@ -265,3 +265,22 @@ class MasterStore:
         entry = self.spark.createDataFrame([(seq, run_id, path)], "seq long, run_id string, path string")
         entry.write.mode("append").parquet(f"{self.root}/log")
         return self.spark.read.parquet(path)
+
+
+def _with_last_rank(runs: DataFrame) -> DataFrame:
+    return runs.withColumn("last_rank", F.max("run_rank").over(Window.partitionBy()))
+
+
+def staged_up_to_previous_run(staged: DataFrame, runs: DataFrame) -> DataFrame:
+    """Staged rows of every run before the latest one (the list as of the second-to-last run)."""
+    earlier = _with_last_rank(runs).filter(F.col("run_rank") < F.col("last_rank")).select("run_id")
+    return staged.join(small_side(earlier), "run_id", "left_semi")
+
+
+def changed_in_last_run(staged: DataFrame, runs: DataFrame) -> DataFrame:
+    """id_registro of records the latest run inserted or changed."""
+    last = _with_last_rank(runs).filter(F.col("run_rank") == F.col("last_rank"))
+    v = versions(staged, runs, ["id_registro"])
+    return (v.join(small_side(last.select("run_id")), "run_id", "left_semi")
+             .filter((F.col("first_rank") == F.col("run_rank")) | F.col("changed"))
+             .select("id_registro"))

@@ -29,9 +29,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.similarity import (jaro_winkler_score, levenshtein_score, metaphone_code,
+from ..functions.similarity import (cosine_score, jaro_winkler_score, levenshtein_score, metaphone_code,
                                     phonetic_score_from_codes)
 from ..functions.text import display_name, fold_accents, match_key, py_strip
+from ..schemas import PARTY_COLUMNS
 from ..sources.tables import first_per_key, latest_per_key, ROW_ORDER
 
 DEFAULT_CAP = 5000
@@ -319,3 +320,146 @@ def top_report(report: DataFrame, n: int = 20, matches_only: bool = True) -> Dat
                        F.col("id_tercero").asc())
     return top.select(F.row_number().over(w).alias("rank"), *REPORT_COLUMNS)
 
+
+
+def scored_variants_many(pk: DataFrame, lk: DataFrame, doc_hits: DataFrame, scorers: list[Scorer],
+                         cap: int = DEFAULT_CAP, parties_per_task: int = PARTIES_PER_TASK) -> DataFrame:
+    """Every blocked (party, record, variant) pair scored by each of ``scorers``, from one block join.
+
+    Columns: id_tercero, id_registro, fuente, pos, is_alias, raw and ``score_<name>`` per scorer.
+    """
+    variants = name_variants(lk)
+    capped = cap_blocks(record_blocks(lk), cap)
+    list_b = capped.join(variants, "id_registro").join(lk.select("id_registro", "fuente"), "id_registro")
+    parties_b = unmatched_parties(pk, doc_hits).select("id_tercero", "nombre_full", "block")
+    scores = []
+    for s in scorers:
+        if s.feature is not None:
+            list_b = list_b.withColumn(f"_f_{s.name}", s.feature(F.col("name_key")))
+            parties_b = parties_b.withColumn(f"_p_{s.name}", s.feature(F.col("nombre_full")))
+            scores.append(s.score(F.col(f"_p_{s.name}"), F.col(f"_f_{s.name}")).alias(f"score_{s.name}"))
+        else:
+            scores.append(s.score(F.col("nombre_full"), F.col("name_key")).alias(f"score_{s.name}"))
+    pairs = salted_pairs(parties_b, list_b, parties_per_task)
+    return pairs.select("id_tercero", "id_registro", "fuente", "pos", "is_alias", "raw", *scores)
+
+
+def multi_model_winners(pk: DataFrame, lk: DataFrame, scorers: list[Scorer], cap: int = DEFAULT_CAP,
+                        parties_per_task: int = PARTIES_PER_TASK) -> DataFrame:
+    """``screen_winners`` for several matchers at once, with a ``model`` column.
+
+    The block join and the scoring run once; one aggregation reduces the pairs
+    to a winner per party and matcher, so the pair stream is shuffled once
+    (after partial aggregation) whatever the number of matchers.
+    """
+    hits = document_hits(pk, lk)
+    scored = scored_variants_many(pk, lk, hits, scorers, cap, parties_per_task)
+    best = scored.groupBy("id_tercero").agg(*[
+        F.min(F.struct((-F.col(f"score_{s.name}")).alias("neg"), "id_registro", "pos", "fuente", "is_alias",
+                       "raw")).alias(f"w_{s.name}") for s in scorers])
+    per_model = best.select("id_tercero", F.explode(F.array(*[
+        F.struct(F.lit(s.name).alias("model"), F.col(f"w_{s.name}").alias("w")) for s in scorers])).alias("m"))
+    fuzzy = per_model.select("id_tercero", F.col("m.model").alias("model"), F.col("m.w.id_registro").alias("id_registro"),
+                             F.col("m.w.fuente").alias("fuente"), (-F.col("m.w.neg")).alias("score"),
+                             F.col("m.w.is_alias").alias("is_alias"), F.lit(False).alias("doc_hit"),
+                             F.col("m.w.raw").alias("nombre_lista"))
+    models = F.array(*[F.lit(s.name) for s in scorers])
+    doc = hits.select("id_tercero", F.explode(models).alias("model"), "id_registro", "fuente", "score",
+                      F.lit(False).alias("is_alias"), F.lit(True).alias("doc_hit"), "nombre_lista")
+    winners = doc.unionByName(fuzzy)
+    extra = [c for c in ("coincidencia",) if c in pk.columns]
+    base = pk.select("id_tercero", "nombre_tercero", *extra, F.explode(models).alias("model"))
+    return (base.join(winners, ["id_tercero", "model"], "left")
+                .select("model", "id_tercero", "id_registro", "fuente",
+                        F.coalesce(F.col("score"), F.lit(0.0)).alias("score"),
+                        F.coalesce(F.col("is_alias"), F.lit(False)).alias("is_alias"),
+                        F.coalesce(F.col("doc_hit"), F.lit(False)).alias("doc_hit"),
+                        "nombre_lista", "nombre_tercero", *extra))
+
+
+def party_strings(parties: DataFrame) -> DataFrame:
+    """All party columns as text (``coincidencia`` as decimal digits), NULL as ''."""
+    return parties.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in PARTY_COLUMNS])
+
+
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def write_parties_csv(parties: DataFrame, path: str) -> None:
+    """Headed UTF-8 CSV in the fixed party column order; quotes doubled inside quoted values."""
+    out = parties.select(*[F.col(c).cast("string").alias(c) for c in PARTY_COLUMNS])
+    out.write.options(**CSV_OPTIONS).csv(path)
+
+
+def read_parties_csv(spark, path: str) -> DataFrame:
+    """Read party CSV back with every column as text (no inference), NULL as ''."""
+    schema = ", ".join(f"{c} string" for c in PARTY_COLUMNS)
+    df = (spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST")
+               .schema(schema).csv(path))
+    return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in PARTY_COLUMNS])
+
+
+def centroid_scores(vectors: DataFrame, id_col: str = "vec_id", vec_col: str = "embedding",
+                    label_col: str = "label") -> DataFrame:
+    """Cosine similarity of each vector to its label's mean vector.
+
+    The mean is built from per-(label, position) partial sums, so no label's
+    vectors are ever gathered in one place; the label table it yields holds one
+    row per label with a vector of the embedding's dimension.
+    """
+    v = vectors.select(F.col(id_col).alias("vec_id"), F.col(label_col).alias("label"),
+                       F.col(vec_col).cast("array<double>").alias("vec"))
+    parts = (v.select("label", F.posexplode("vec").alias("pos", "x"))
+              .groupBy("label", "pos").agg(F.avg("x").alias("m")))
+    centroids = (parts.groupBy("label")
+                      .agg(F.array_sort(F.collect_list(F.struct("pos", "m"))).alias("c"))
+                      .select("label", F.transform("c", lambda e: e.getField("m")).alias("centroid")))
+    return (v.join(centroids, "label", "left")
+             .select("vec_id", "label", cosine_score(F.col("vec"), F.col("centroid")).alias("score")))
+
+
+def _winner_order() -> Column:
+    """Ordering struct for winners: document hits first, then score, then smaller id."""
+    return F.struct((~F.col("doc_hit")).alias("nd"), (-F.col("score")).alias("neg"), "id_registro", "fuente",
+                    "score", "is_alias", "doc_hit", "nombre_lista")
+
+
+def winner_changes(previous: DataFrame, rescreened: DataFrame, low: float = DEFAULT_LOW,
+                   high: float = DEFAULT_HIGH) -> DataFrame:
+    """Parties whose winner changes when delta winners compete with the previous ones.
+
+    Both inputs are ``screen_winners`` outputs. The delta winner replaces the
+    previous one when it has a document hit the previous lacks, a higher score,
+    or an equal score and a smaller id.
+    """
+    prev = previous.select("id_tercero", "nombre_tercero", _winner_order().alias("p"))
+    new = rescreened.filter(F.col("id_registro").isNotNull()).select("id_tercero", _winner_order().alias("d"))
+    both = prev.join(new, "id_tercero", "left")
+    after = F.when(F.col("d").isNotNull() & (F.col("d") < F.col("p")), F.col("d")).otherwise(F.col("p"))
+    out = both.select("id_tercero", F.col("p").alias("p"), after.alias("a"))
+    changed = out.filter(~F.col("p.id_registro").eqNullSafe(F.col("a.id_registro")))
+    return changed.select(
+        "id_tercero", F.col("p.id_registro").alias("before_id"), F.col("a.id_registro").alias("after_id"),
+        F.col("p.score").alias("before_score"), F.col("a.score").alias("after_score"),
+        F.col("a.fuente").alias("fuente"),
+        classify(F.col("a.doc_hit"), F.col("a.score"), F.col("a.is_alias"), threshold=low).alias("tipo_match"),
+        review_flag(F.col("a.doc_hit"), F.col("a.score"), low, high).alias("requiere_revision"))
+
+
+LISTED, CLEARED, CHANGED = "LISTED", "CLEARED", "CHANGED"
+
+
+def change_events(before: DataFrame, after: DataFrame) -> DataFrame:
+    """LISTED / CLEARED / CHANGED per party between two classified screening reports."""
+    a = before.select("id_tercero", F.col("id_registro").alias("before_id"),
+                      (F.col("tipo_match") != NO_MATCH).alias("was"))
+    b = after.select("id_tercero", F.col("id_registro").alias("after_id"),
+                     (F.col("tipo_match") != NO_MATCH).alias("now"))
+    j = a.join(b, "id_tercero", "full_outer")
+    was, now = F.coalesce(F.col("was"), F.lit(False)), F.coalesce(F.col("now"), F.lit(False))
+    event = (F.when(~was & now, F.lit(LISTED))
+              .when(was & ~now, F.lit(CLEARED))
+              .when(~F.col("before_id").eqNullSafe(F.col("after_id")), F.lit(CHANGED)))
+    return (j.select("id_tercero", event.alias("event"), "before_id", "after_id")
+             .filter(F.col("event").isNotNull()))

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import merge as M
 from ..operators import screening as S
+from ..session import new_work_path
 from ..sources.tables import read_ordered, read_table
 
 
@@ -120,9 +122,56 @@ def public_screening_export(spark: SparkSession, folder: str) -> DataFrame:
                .select("id_tercero", "fuente", "tipo_match", "requiere_revision"))
 
 
-def _todo(*_a, **_k):
-    raise NotImplementedError
 
+def scan_party_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every party row as all-text columns, NULL turned into '' (no trimming or case change)."""
+    return S.party_strings(read_table(spark, folder, "parties"))
 
-scan_party_strings = score_embedding = rescreen_changed_records = listing_change_events = _todo
-parties_csv_sink = _todo
+
+def parties_csv_sink(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write parties as headed UTF-8 CSV in the fixed column order, then read the files back."""
+    target = path or new_work_path(spark, "parties-csv")
+    S.write_parties_csv(read_table(spark, folder, "parties"), target)
+    back = S.read_parties_csv(spark, target)
+    return back.select("id_tercero", "nombres", "apellidos", "numero_documento", "coincidencia")
+
+
+def score_embedding(spark: SparkSession, folder: str) -> DataFrame:
+    """Cosine similarity of every name vector to the mean vector of its label."""
+    return S.centroid_scores(read_table(spark, folder, "embeddings"))
+
+
+def _list_before_last_run(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(list before the latest staged run, the records it inserted or changed, all staged rows)."""
+    staged = read_table(spark, folder, "staged_rows")
+    runs = M.run_order(staged, read_table(spark, folder, "run_reports"))
+    before = M.staged_up_to_previous_run(staged, runs)
+    delta_ids = M.changed_in_last_run(staged, runs)
+    return before, delta_ids, staged
+
+
+def rescreen_changed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Parties whose winner changes once the latest run's new or changed records are screened.
+
+    Parties are screened only against the records the latest staged run inserted
+    or changed; each party's previous winner (against the list before that run)
+    is then compared with the delta winner, and the better one is kept.
+    """
+    before_rows, delta_ids, staged = _list_before_last_run(spark, folder)
+    parties = S.distinct_parties(read_ordered(spark, folder, "parties"))
+    pk = S.party_keys(parties)
+    lk_before = S.list_keys(S.current_list(before_rows))
+    delta = S.current_list(staged).join(delta_ids, "id_registro", "left_semi")
+    previous = S.screen_winners(pk, lk_before)
+    rescreened = S.screen_winners(pk, S.list_keys(delta))
+    return S.winner_changes(previous, rescreened)
+
+
+def listing_change_events(spark: SparkSession, folder: str) -> DataFrame:
+    """LISTED, CLEARED and CHANGED events between screenings before and after the latest staged run."""
+    before_rows, _, staged = _list_before_last_run(spark, folder)
+    parties = S.distinct_parties(read_ordered(spark, folder, "parties"))
+    pk = S.party_keys(parties)
+    a = S.screening_report(S.screen_winners(pk, S.list_keys(S.current_list(before_rows))))
+    b = S.screening_report(S.screen_winners(pk, S.list_keys(S.current_list(staged))))
+    return S.change_events(a, b)
