@@ -15,7 +15,10 @@ from ..functions.dates import birth_date, parse_dates, year_to_date
 from ..functions.hashing import content_hash, record_id
 from ..functions.text import distinct_normalized
 from ..operators import canonical as C
-from ..schemas import FGN_COLUMNS
+from ..operators import run as R
+from ..schemas import CANONICAL_COLUMNS, FGN_COLUMNS
+from ..session import materialize, new_work_path
+from ..sources.html_tables import xml_census
 from ..sources import archives as A
 from ..sources.tables import read_table
 
@@ -182,5 +185,34 @@ def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(found, "dropped string, missing string")
 
 
-def ingestion_run(*_a, **_k):
-    raise NotImplementedError
+
+def ingestion_run(spark: SparkSession, folder: str, snapshot_day: str | None = None, as_of: str | None = None,
+                  root: str | None = None) -> DataFrame:
+    """One full run over a snapshot day (the latest by default): per-source outcome rows.
+
+    Reads the four list sources of that day and the European XML documents,
+    projects them to canonical rows, gates each source on the quality rules,
+    stages the accepted ones, merges them into a new master version built on
+    the staged history, writes the run report and counts the run's alerts.
+    """
+    entities = read_table(spark, folder, "ofac_entities")
+    day = snapshot_day or entities.agg(F.max("snapshot_day")).first()[0]
+    as_of = as_of or f"{day[:4]}-{day[4:6]}-{day[6:8]}T00:00:00Z"
+    run_id = f"ingesta_{day}"
+    root = root or new_work_path(spark, f"run-{day}")
+    on_day = F.col("snapshot_day") == day
+    parts = [
+        C.ofac_canonical(entities.filter(on_day), read_table(spark, folder, "ofac_codes").filter(on_day), as_of),
+        C.un_canonical(read_table(spark, folder, "un_subjects").filter(on_day), as_of),
+        C.siri_canonical(A.records_as_columns(A.scan_delimited_tolerant(
+            read_table(spark, folder, "siri_archives").filter(on_day))), as_of),
+        C.fgn_canonical(read_table(spark, folder, "fgn_rows").filter(on_day), as_of),
+    ]
+    canon = parts[0].select(*CANONICAL_COLUMNS)
+    for p in parts[1:]:
+        canon = canon.unionByName(p.select(*CANONICAL_COLUMNS))
+    canon = materialize(canon.withColumn("load_seq", F.monotonically_increasing_id()), f"{root}/canonical")
+    eu = read_table(spark, folder, "xml_files").filter(on_day)
+    eu.select("path", xml_census(F.col("xml")).alias("census")).write.parquet(f"{root}/eu_census")
+    return R.execute(canon, read_table(spark, folder, "staged_rows"), read_table(spark, folder, "run_reports"),
+                     run_id, as_of, root)
