@@ -26,7 +26,8 @@ DEFAULT_AS_OF = "2026-07-01T00:00:00Z"
 # broadcast map (a list file carries a few hundred codes; the bound is generous).
 CODE_BROADCAST_LIMIT = 200_000
 
-_EMPTY = F.array().cast("array<string>")
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _null(t: str = "string") -> Column:
@@ -63,7 +64,7 @@ def _names_split(names: Column):
     others = F.filter(indexed, lambda x: primary.isNull() | (x.getField("i") != primary.getField("i")))
     aliases = F.array_distinct(F.filter(normalize_text_array(F.transform(others, lambda x: x.getField("full"))),
                                         lambda x: x.isNotNull()))
-    return primary, F.coalesce(aliases, _EMPTY)
+    return primary, F.coalesce(aliases, _empty())
 
 
 def split_primary_alias(entities: DataFrame) -> DataFrame:
@@ -120,7 +121,7 @@ def _resolve_codes_by_join(entities: DataFrame, values: DataFrame) -> DataFrame:
     def pick(kind: str) -> Column:
         vals = F.transform(F.filter(F.col("_v"), lambda x: x.getField("kind") == kind),
                            lambda x: x.getField("value"))
-        return F.coalesce(F.array_distinct(vals), _EMPTY)
+        return F.coalesce(F.array_distinct(vals), _empty())
 
     return (keyed.join(resolved, "_eid", "left")
                  .select(*entities.columns, pick("l").alias("lists"), pick("p").alias("programs_v"),
@@ -149,7 +150,7 @@ def ofac_canonical(entities: DataFrame, codes: DataFrame, as_of: str = DEFAULT_A
         F.when(natural, normalize_text(primary.getField("last"))).alias("apellidos"),
         aliases.alias("aliases"),
         _null().alias("fecha_nacimiento"),
-        _EMPTY.alias("nacionalidad"),
+        _empty().alias("nacionalidad"),
         _null().alias("numero_documento"),
         ofac_label(F.col("lists"), F.col("programs_v"), F.col("types_v")).alias("tipo_sancion"),
         parse_dates(first_date).alias("fecha_sancion"),
@@ -185,7 +186,7 @@ def un_canonical(subjects: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
         _null().alias("apellidos"),
         distinct_normalized(F.col("aliases")).alias("aliases"),
         F.when(ind, birth_date(F.col("birth"))).alias("fecha_nacimiento"),
-        F.when(ind, un_nationalities(F.col("nationality"))).otherwise(_EMPTY).alias("nacionalidad"),
+        F.when(ind, un_nationalities(F.col("nationality"))).otherwise(_empty()).alias("nacionalidad"),
         F.when(ind, normalize_text(first_doc)).alias("numero_documento"),
         un_label(F.try_element_at(F.col("list_type"), F.lit(1)), F.col("un_list_type"),
                  F.col("reference_number")).alias("tipo_sancion"),
@@ -208,7 +209,7 @@ def un_subject_counts(subjects: DataFrame) -> DataFrame:
 def un_name_parts(subjects: DataFrame) -> DataFrame:
     """One row per name part (pos 1..4) and alias (pos 5..) with its raw and normalised text."""
     parts = F.concat(F.array("first_name", "second_name", "third_name", "fourth_name"),
-                     F.coalesce(F.col("aliases"), _EMPTY))
+                     F.coalesce(F.col("aliases"), _empty()))
     exploded = subjects.select("snapshot_day", "dataid", F.posexplode(parts).alias("p", "raw"))
     return exploded.select("snapshot_day", "dataid", (F.col("p") + 1).cast("int").alias("pos"), "raw",
                            normalize_text(F.col("raw")).alias("norm"))
@@ -225,9 +226,9 @@ def siri_canonical(records: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
         F.lit(NATURAL).alias("tipo_sujeto"),
         join_name_parts(c("nombre_1"), c("nombre_2")).alias("nombres"),
         join_name_parts(c("apellido_1"), c("apellido_2")).alias("apellidos"),
-        _EMPTY.alias("aliases"),
+        _empty().alias("aliases"),
         _null().alias("fecha_nacimiento"),
-        _EMPTY.alias("nacionalidad"),
+        _empty().alias("nacionalidad"),
         normalize_text(c("num_doc")).alias("numero_documento"),
         siri_label(c("sancion"), c("tipo_proceso"), c("instancia"), c("entidad")).alias("tipo_sancion"),
         parse_dates(c("fecha_acto")).alias("fecha_sancion"),
@@ -263,9 +264,9 @@ def fgn_canonical(rows: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
         F.lit(JURIDICAL).alias("tipo_sujeto"),
         normalize_text(_cell("articulo")).alias("nombres"),
         _null().alias("apellidos"),
-        _EMPTY.alias("aliases"),
+        _empty().alias("aliases"),
         _null().alias("fecha_nacimiento"),
-        _EMPTY.alias("nacionalidad"),
+        _empty().alias("nacionalidad"),
         _null().alias("numero_documento"),
         fgn_label(_cell("titulo"), _cell("capitulo"), _cell("articulo"), _cell("departamento"),
                   _cell("mpio"), _cell("codigo_dane_municipio")).alias("tipo_sancion"),

@@ -141,25 +141,26 @@ def _alert(df: DataFrame, source_key: Column, alert_type: str, severity: Column,
                      value.cast("string").alias("value"))
 
 
-_NULL = F.lit(None).cast("string")
+def _null() -> Column:
+    return F.lit(None).cast("string")
 
 
 def alert_run_not_clean(reports: DataFrame) -> DataFrame:
     bad = reports.filter(F.col("status").isin("FAILED", "SUCCESS_WITH_ERRORS"))
     sev = F.when(F.col("status") == "FAILED", F.lit("CRITICAL")).otherwise(F.lit("WARN"))
-    return _alert(bad, _NULL, "RUN_NOT_CLEAN", sev, _NULL, F.col("status"))
+    return _alert(bad, _null(), "RUN_NOT_CLEAN", sev, _null(), F.col("status"))
 
 
 def alert_extract_failed(reports: DataFrame) -> DataFrame:
     s = _sources(reports).filter(F.col("s.status") == "FAILED")
-    return _alert(s, F.col("source_key"), "SOURCE_EXTRACT_FAILED", F.lit("CRITICAL"), _NULL, F.lit("FAILED"))
+    return _alert(s, F.col("source_key"), "SOURCE_EXTRACT_FAILED", F.lit("CRITICAL"), _null(), F.lit("FAILED"))
 
 
 def alert_transform_failed(reports: DataFrame) -> DataFrame:
     ts = F.col("s.transform_status")
     s = _sources(reports).filter(ts.isin("FAILED", "FAILED_QUALITY"))
     sev = F.when(ts == "FAILED", F.lit("CRITICAL")).otherwise(F.lit("WARN"))
-    return _alert(s, F.col("source_key"), "SOURCE_TRANSFORM_FAILED", sev, _NULL, ts)
+    return _alert(s, F.col("source_key"), "SOURCE_TRANSFORM_FAILED", sev, _null(), ts)
 
 
 def alert_zero_records(reports: DataFrame) -> DataFrame:
@@ -208,7 +209,7 @@ def alert_duration_spike(reports: DataFrame, base: float = DURATION_BASE_SECONDS
     limit = base * factor
     total = _sum_map_values(F.col("durations_sec"))
     r = reports.withColumn("_total", total).filter(F.col("_total") > limit)
-    return _alert(r, _NULL, "RUN_DURATION_SPIKE", F.lit("WARN"), F.lit(str(limit)),
+    return _alert(r, _null(), "RUN_DURATION_SPIKE", F.lit("WARN"), F.lit(str(limit)),
                   F.round(F.col("_total"), 4).cast("string"))
 
 
