@@ -1,6 +1,8 @@
 """Name similarity scorers, each ``(Column, Column) -> Column`` returning a double in [0, 1].
 
 Levenshtein and cosine run as built-in expressions inside whole-stage codegen.
+For screening, where one party name meets every name of its block, a vectorised
+bit-parallel Levenshtein scores a whole (names x names) block inside a task.
 Jaro-Winkler and Double Metaphone have no Spark built-in; they run as Arrow-batched
 pandas UDFs (the phonetic code is computed once per distinct name, not per pair).
 """
@@ -9,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -114,3 +117,123 @@ SCORERS: dict[str, Callable[[Column, Column], Column]] = {
     "jaro_winkler": jaro_winkler_score,
     "phonetic": phonetic_score,
 }
+
+
+# Bit-parallel edit distance (Myers 1999, in Hyyrö's formulation for whole
+# strings): one 64-bit word holds a pattern of up to 64 characters, and one text
+# character advances the distances of every pattern position at once. Rows of a
+# (texts x patterns) block advance together as numpy arrays.
+_WORD = 64
+_ALL_ONES = np.uint64(0xFFFFFFFFFFFFFFFF)
+_ONE = np.uint64(1)
+# Cells per step: keeps the working arrays of one step in the CPU cache.
+_CHUNK_CELLS = 1 << 15
+
+
+def _code_points(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    lens = np.fromiter((len(s) for s in strings), dtype=np.int64, count=len(strings))
+    flat = np.frombuffer("".join(strings).encode("utf-32-le"), dtype=np.uint32)
+    return flat, lens
+
+
+def _positions(lens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    rows = np.repeat(np.arange(len(lens)), lens)
+    cols = np.arange(int(lens.sum())) - np.repeat(np.cumsum(lens) - lens, lens)
+    return rows, cols
+
+
+def _bit_parallel(texts: list[str], patterns: list[str]) -> np.ndarray:
+    """Distances for patterns of at most 64 characters (texts of any length)."""
+    tflat, tl = _code_points(texts)
+    pflat, pm = _code_points(patterns)
+    alphabet, inv = np.unique(np.concatenate([tflat, pflat]), return_inverse=True)
+    n_sym = len(alphabet)
+    t_rows, t_cols = _positions(tl)
+    tcodes = np.full((len(texts), max(int(tl.max(initial=0)), 1)), n_sym, dtype=np.int64)
+    tcodes[t_rows, t_cols] = inv[:len(tflat)]
+    p_rows, p_cols = _positions(pm)
+    peq = np.zeros((n_sym + 1, len(patterns)), dtype=np.uint64)
+    np.bitwise_or.at(peq, (inv[len(tflat):], p_rows), np.left_shift(_ONE, p_cols.astype(np.uint64)))
+    top = np.left_shift(_ONE, (np.maximum(pm, 1) - 1).astype(np.uint64))
+    out = np.empty((len(texts), len(patterns)), dtype=np.int64)
+    step = max(1, _CHUNK_CELLS // max(len(patterns), 1))
+    for lo in range(0, len(texts), step):
+        hi = min(lo + step, len(texts))
+        out[lo:hi] = _advance(tcodes[lo:hi], tl[lo:hi], peq, pm, top)
+    return out
+
+
+def _advance(tcodes: np.ndarray, tl: np.ndarray, peq: np.ndarray, pm: np.ndarray,
+             top: np.ndarray) -> np.ndarray:
+    shape = (len(tl), len(pm))
+    pv = np.full(shape, _ALL_ONES)
+    mv = np.zeros(shape, dtype=np.uint64)
+    score = np.broadcast_to(pm, shape).astype(np.int64)
+    out = score.copy()
+    for j in range(int(tl.max(initial=0))):
+        eq = peq[tcodes[:, j]]
+        xv = eq | mv
+        xh = (((eq & pv) + pv) ^ pv) | eq
+        ph = mv | ~(xh | pv)
+        mh = pv & xh
+        score += (ph & top) != 0
+        score -= (mh & top) != 0
+        ph = (ph << _ONE) | _ONE
+        mh = mh << _ONE
+        pv = mh | ~(xv | ph)
+        mv = ph & xv
+        done = tl == j + 1
+        if done.any():
+            out[done] = score[done]
+    return out
+
+
+def _edit_distance(a: str, b: str) -> int:
+    prev = list(range(len(b) + 1))
+    for i, ca in enumerate(a, 1):
+        cur = [i]
+        for j, cb in enumerate(b, 1):
+            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
+        prev = cur
+    return prev[-1]
+
+
+def edit_distance_matrix(texts: list[str], patterns: list[str]) -> np.ndarray:
+    """Levenshtein distance of every (text, pattern) pair, shape (len(texts), len(patterns)).
+
+    Patterns up to 64 characters run bit-parallel; a longer pattern swaps roles
+    with texts of up to 64 characters (the distance is symmetric), and only pairs
+    where both sides are longer fall back to the plain dynamic programme.
+    """
+    out = np.zeros((len(texts), len(patterns)), dtype=np.int64)
+    if not texts or not patterns:
+        return out
+    tl = np.fromiter((len(s) for s in texts), dtype=np.int64, count=len(texts))
+    pl = np.fromiter((len(s) for s in patterns), dtype=np.int64, count=len(patterns))
+    short_p = np.nonzero(pl <= _WORD)[0]
+    long_p = np.nonzero(pl > _WORD)[0]
+    if len(short_p):
+        out[:, short_p] = _bit_parallel(texts, [patterns[k] for k in short_p])
+    if len(long_p):
+        short_t = np.nonzero(tl <= _WORD)[0]
+        if len(short_t):
+            swapped = _bit_parallel([patterns[k] for k in long_p], [texts[i] for i in short_t])
+            out[np.ix_(short_t, long_p)] = swapped.T
+        for i in np.nonzero(tl > _WORD)[0]:
+            for k in long_p:
+                out[i, k] = _edit_distance(texts[i], patterns[k])
+    # An empty side is all insertions: the other side's length.
+    out[tl == 0, :] = pl[None, :]
+    out[:, pl == 0] = tl[:, None]
+    return out
+
+
+def levenshtein_similarity_matrix(texts: list[str], patterns: list[str]) -> np.ndarray:
+    """``1 - distance / max(length)`` per pair, 0 where either side is empty (as ``levenshtein_score``)."""
+    d = edit_distance_matrix(texts, patterns).astype(np.float64)
+    tl = np.fromiter((len(s) for s in texts), dtype=np.int64, count=len(texts))[:, None]
+    pl = np.fromiter((len(s) for s in patterns), dtype=np.int64, count=len(patterns))[None, :]
+    longest = np.maximum(tl, pl)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        score = 1.0 - d / longest.astype(np.float64)
+    return np.where((tl == 0) | (pl == 0), 0.0, score)

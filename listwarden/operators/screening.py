@@ -11,14 +11,17 @@ A party is screened in two steps:
    score wins, ties going to the smaller ``id_registro``, then primary before
    alias, then the earlier alias.
 
-Scale notes. Party name prefixes are skewed (one block may hold a large share of
-all parties). The block join is therefore salted: per block the number of
-parties is counted (at most 37^3 blocks, since keys hold only A-Z, 0-9 and
-space, so that table is broadcast), each block is split into
-``ceil(parties / parties_per_task)`` salts, party rows pick a salt by hash and
-the (capped, hence bounded) list side of the block is replicated once per salt.
-Scores are reduced to one winner per party with a partial aggregation, so only
-winners cross the final shuffle. No pair is dropped and no party is sampled.
+Scale notes. A party's fuzzy winner depends only on its name key, so the
+screen scores distinct party name keys against the distinct name keys of each
+block (one representative variant per key) and joins winners back to parties
+by name key; parties sharing a name are scored once. Party name prefixes are
+skewed (one block may hold a large share of all parties). The block join is
+therefore salted: each block is split into ``ceil(party names * list names /
+pairs_per_task)`` salts (the per-block count table has at most 37^3 rows, since
+keys hold only A-Z, 0-9 and space, so it is broadcast), party rows pick a salt
+by hash and the (capped, hence bounded) list side of the block is replicated
+once per salt. Scores are reduced to one winner per name key with a partial aggregation, so
+only winners cross the final shuffle. No pair is dropped and no party is sampled.
 """
 
 from __future__ import annotations
@@ -26,11 +29,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.similarity import (cosine_score, jaro_winkler_score, levenshtein_score, metaphone_code,
-                                    phonetic_score_from_codes)
+from ..functions.similarity import (cosine_score, jaro_winkler_score, levenshtein_score,
+                                    levenshtein_similarity_matrix, metaphone_code, phonetic_score_from_codes)
 from ..functions.text import display_name, fold_accents, match_key, py_strip
 from ..schemas import PARTY_COLUMNS
 from ..sources.tables import first_per_key, latest_per_key, ROW_ORDER
@@ -39,7 +44,9 @@ DEFAULT_CAP = 5000
 DEFAULT_LOW = 0.50
 DEFAULT_HIGH = 0.65
 EXACT_NAME = 0.9999
-PARTIES_PER_TASK = 2000
+PAIRS_PER_TASK = 1_000_000
+# Score cells per vectorised step inside one block unit (bounds task memory).
+_UNIT_CELLS = 1 << 18
 BLOCK_LEN = 3
 
 # Match types, in the order the classification rules are tried.
@@ -189,41 +196,59 @@ def unmatched_parties(pk: DataFrame, doc_hits: DataFrame) -> DataFrame:
               .withColumn("block", block_of(F.col("nombre_full"))))
 
 
-def salted_pairs(parties_b: DataFrame, list_b: DataFrame,
-                 parties_per_task: int = PARTIES_PER_TASK) -> DataFrame:
-    """Equi-join parties and list rows on block, splitting hot blocks into salts.
+def salted_units(parties_b: DataFrame, list_b: DataFrame, pairs_per_task: int = PAIRS_PER_TASK,
+                 party_col: str = "id_tercero") -> tuple[DataFrame, DataFrame]:
+    """Both sides of the block join with a ``_salt`` column, partitioned on (block, _salt).
 
-    ``parties_b`` and ``list_b`` both carry ``block``. The per-block party count
-    table is bounded by the key alphabet (37^3 rows) and is broadcast. The list
-    side of a block is bounded by the cap, so replicating it per salt costs at
-    most one list copy per ``parties_per_task`` parties.
+    ``parties_b`` and ``list_b`` both carry ``block``; a party row picks its salt
+    by a hash of ``party_col``. A block gets ``ceil(parties * list rows /
+    pairs_per_task)`` salts (at most one per party), so each (block, salt) unit
+    yields about ``pairs_per_task`` pairs however skewed the block is; its list
+    rows are copied once per salt. The per-block count table is bounded by the
+    key alphabet (37^3 rows) and is broadcast.
+
+    Both sides are hash-repartitioned on (block, salt) into the session's
+    shuffle-partition count. The inputs are small in bytes while the join output
+    is large, so a size-based coalescing of these shuffles would put the whole
+    pair stream into very few tasks; an explicit partition count keeps it spread.
     """
-    salts = (parties_b.groupBy("block").agg(F.count(F.lit(1)).alias("_n"))
-                      .select("block", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(parties_per_task)))
-                              .cast("int").alias("_salts")))
-    salts = F.broadcast(salts)
+    n_parts = int(parties_b.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    p_n = parties_b.groupBy("block").agg(F.count(F.lit(1)).alias("_p"))
+    l_n = list_b.groupBy("block").agg(F.count(F.lit(1)).alias("_l"))
+    units = F.ceil(F.col("_p") * F.col("_l") / F.lit(float(pairs_per_task)))
+    salts = F.broadcast(p_n.join(l_n, "block").select(
+        "block", F.least(F.col("_p"), F.greatest(F.lit(1), units)).cast("int").alias("_salts")))
     p = (parties_b.join(salts, "block")
-                  .withColumn("_salt", F.pmod(F.xxhash64("id_tercero"), F.col("_salts")).cast("int"))
-                  .drop("_salts"))
+                  .withColumn("_salt", F.pmod(F.xxhash64(party_col), F.col("_salts")).cast("int"))
+                  .drop("_salts")
+                  .repartition(n_parts, "block", "_salt"))
     lst = (list_b.join(salts, "block")
                  .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-                 .drop("_salts"))
+                 .drop("_salts")
+                 .repartition(n_parts, "block", "_salt"))
+    return p, lst
+
+
+def salted_pairs(parties_b: DataFrame, list_b: DataFrame, pairs_per_task: int = PAIRS_PER_TASK,
+                 party_col: str = "id_tercero") -> DataFrame:
+    """Equi-join parties and list rows on block, heavy blocks split into salts (see ``salted_units``)."""
+    p, lst = salted_units(parties_b, list_b, pairs_per_task, party_col)
     return p.join(lst, ["block", "_salt"]).drop("_salt")
 
 
 def block_candidates(pk: DataFrame, lk: DataFrame, doc_hits: DataFrame, cap: int = DEFAULT_CAP,
                      block_on_aliases: bool = False, fold: bool = False,
-                     parties_per_task: int = PARTIES_PER_TASK) -> DataFrame:
+                     pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """(id_tercero, id_registro, block) for every party without a document hit and its capped block."""
     variants = name_variants(lk, fold) if block_on_aliases else None
     capped = cap_blocks(record_blocks(lk, variants), cap)
     parties_b = unmatched_parties(pk, doc_hits).select("id_tercero", "block")
-    return salted_pairs(parties_b, capped, parties_per_task).select("id_tercero", "id_registro", "block")
+    return salted_pairs(parties_b, capped, pairs_per_task).select("id_tercero", "id_registro", "block")
 
 
 def scored_variants(pk: DataFrame, lk: DataFrame, doc_hits: DataFrame, scorer: Scorer = LEVENSHTEIN,
                     cap: int = DEFAULT_CAP, block_on_aliases: bool = False, fold: bool = False,
-                    parties_per_task: int = PARTIES_PER_TASK) -> DataFrame:
+                    pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """Score of every (party, candidate record, variant) pair.
 
     Variants are expanded on the (capped) list side before the join, and any
@@ -239,7 +264,7 @@ def scored_variants(pk: DataFrame, lk: DataFrame, doc_hits: DataFrame, scorer: S
         a, b = F.col("_pfeat"), F.col("_feat")
     else:
         a, b = F.col("nombre_full"), F.col("name_key")
-    pairs = salted_pairs(parties_b, list_b, parties_per_task)
+    pairs = salted_pairs(parties_b, list_b, pairs_per_task)
     if block_on_aliases:
         # A record reaches a party once per shared block; score each variant once.
         pairs = pairs.dropDuplicates(["id_tercero", "id_registro", "pos"])
@@ -255,6 +280,163 @@ def best_per_party(scores: DataFrame) -> DataFrame:
                           "w.is_alias", F.col("w.raw").alias("nombre_lista")))
 
 
+def block_name_keys(lk: DataFrame, cap: int = DEFAULT_CAP, block_on_aliases: bool = False,
+                    fold: bool = False) -> DataFrame:
+    """Distinct matchable names per block, each with the variant that represents it.
+
+    Columns: block, name_key, id_registro, pos, fuente, is_alias, raw. Variants
+    of one block that share a name key score alike against any party, so only
+    the one a tie would pick (smallest id_registro, then position) is kept. The
+    reduction is a partial aggregation, so duplicates collapse before the shuffle.
+    """
+    variants = name_variants(lk, fold)
+    capped = cap_blocks(record_blocks(lk, variants if block_on_aliases else None), cap)
+    rows = (capped.join(variants, "id_registro")
+                  .join(lk.select("id_registro", "fuente"), "id_registro")
+                  .filter(F.col("name_key") != ""))
+    rep = F.min(F.struct("id_registro", "pos", "fuente", "is_alias", "raw")).alias("r")
+    return (rows.groupBy("block", "name_key").agg(rep)
+                .select("block", "name_key", "r.id_registro", "r.pos", "r.fuente", "r.is_alias", "r.raw"))
+
+
+def party_name_keys(pk: DataFrame, doc_hits: DataFrame) -> DataFrame:
+    """Distinct (block, nombre_full) of the parties that go to fuzzy matching."""
+    return unmatched_parties(pk, doc_hits).select("block", "nombre_full").distinct()
+
+
+def scored_name_keys(party_names: DataFrame, list_names: DataFrame, scorers: list[Scorer],
+                     pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """Every (party name key, list name key) pair of a block, scored by each of ``scorers``.
+
+    Columns: nombre_full, id_registro, pos, fuente, is_alias, raw and
+    ``score_<name>`` per scorer. Per-name features are computed once per
+    distinct name on either side, never per pair.
+    """
+    p, v, scores = party_names, list_names, []
+    for s in scorers:
+        if s.feature is not None:
+            v = v.withColumn(f"_f_{s.name}", s.feature(F.col("name_key")))
+            p = p.withColumn(f"_p_{s.name}", s.feature(F.col("nombre_full")))
+            scores.append(s.score(F.col(f"_p_{s.name}"), F.col(f"_f_{s.name}")).alias(f"score_{s.name}"))
+        else:
+            scores.append(s.score(F.col("nombre_full"), F.col("name_key")).alias(f"score_{s.name}"))
+    pairs = salted_pairs(p, v, pairs_per_task, party_col="nombre_full")
+    return pairs.select("nombre_full", "id_registro", "pos", "fuente", "is_alias", "raw", *scores)
+
+
+def _winner_struct(score: Column) -> Column:
+    return F.struct((-score).alias("neg"), "id_registro", "pos", "fuente", "is_alias", "raw")
+
+
+def _winner_fields(w: Column, doc_hit: bool = False) -> list[Column]:
+    return [w.getField("id_registro").alias("id_registro"), w.getField("fuente").alias("fuente"),
+            (-w.getField("neg")).alias("score"), w.getField("is_alias").alias("is_alias"),
+            F.lit(doc_hit).alias("doc_hit"), w.getField("raw").alias("nombre_lista")]
+
+
+_WINNER_SCHEMA = ("nombre_full string, id_registro string, pos int, fuente string, is_alias boolean, "
+                  "raw string, score double")
+
+
+def _levenshtein_unit(parties: pd.DataFrame, names: pd.DataFrame) -> pd.DataFrame:
+    """Best list name per party name of one (block, salt) unit.
+
+    List names are sorted by (id_registro, pos) so that the first maximum of a
+    row (what ``argmax`` returns) is the tie-break winner.
+    """
+    if parties.empty or names.empty:
+        text = np.array([], dtype=object)
+        return pd.DataFrame({"nombre_full": text, "id_registro": text, "pos": np.array([], dtype=np.int32),
+                             "fuente": text, "is_alias": np.array([], dtype=bool), "raw": text,
+                             "score": np.array([], dtype=np.float64)})
+    names = names.sort_values(["id_registro", "pos"], kind="stable").reset_index(drop=True)
+    keys = parties["nombre_full"].tolist()
+    pattern = names["name_key"].tolist()
+    best_at, best_score = [], []
+    step = max(1, _UNIT_CELLS // len(pattern))
+    for lo in range(0, len(keys), step):
+        score = levenshtein_similarity_matrix(keys[lo:lo + step], pattern)
+        at = score.argmax(axis=1)
+        best_at.append(at)
+        best_score.append(score[np.arange(len(at)), at])
+    at = np.concatenate(best_at)
+
+    def pick(col: str, dtype=object) -> np.ndarray:
+        return names[col].to_numpy(dtype=dtype)[at]
+
+    return pd.DataFrame({"nombre_full": np.asarray(keys, dtype=object), "id_registro": pick("id_registro"),
+                         "pos": pick("pos", np.int32), "fuente": pick("fuente"),
+                         "is_alias": pick("is_alias", bool), "raw": pick("raw"),
+                         "score": np.concatenate(best_score)})
+
+
+def levenshtein_key_winners(party_names: DataFrame, list_names: DataFrame,
+                            pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """Levenshtein winner per party name key, scored block by block without materialising pairs.
+
+    The salted (block, salt) units of ``salted_units`` are co-grouped; each unit
+    scores its party names against its list names as one vectorised matrix and
+    returns only the winner of each party name (columns as ``_WINNER_SCHEMA``).
+    """
+    p, v = salted_units(party_names, list_names, pairs_per_task, party_col="nombre_full")
+    return (p.groupBy("block", "_salt").cogroup(v.groupBy("block", "_salt"))
+             .applyInPandas(_levenshtein_unit, _WINNER_SCHEMA))
+
+
+def phonetic_key_winners(party_names: DataFrame, list_names: DataFrame) -> DataFrame:
+    """Phonetic winner per party name key by equi-join, with no pair enumeration.
+
+    The phonetic score is 1 for equal non-empty codes, else 0. So a party name
+    whose code occurs among its block's names wins the smallest (id_registro,
+    pos) of those with score 1; any other party name with candidates wins the
+    block's smallest (id_registro, pos) with score 0.
+    """
+    rep = F.min(F.struct("id_registro", "pos", "fuente", "is_alias", "raw")).alias("r")
+    names = list_names.withColumn("code", metaphone_code(F.col("name_key")))
+    same = (names.filter(F.length("code") > 0).groupBy("block", "code").agg(rep)
+                 .select("block", "code", F.col("r").alias("hit")))
+    first = names.groupBy("block").agg(rep).select("block", F.col("r").alias("first"))
+    p = party_names.withColumn("code", metaphone_code(F.col("nombre_full")))
+    j = p.join(same, ["block", "code"], "left").join(first, "block")
+    w = F.coalesce(F.col("hit"), F.col("first"))
+    return j.select("nombre_full", w.getField("id_registro").alias("id_registro"), w.getField("pos").alias("pos"),
+                    w.getField("fuente").alias("fuente"), w.getField("is_alias").alias("is_alias"),
+                    w.getField("raw").alias("raw"),
+                    F.when(F.col("hit").isNotNull(), F.lit(1.0)).otherwise(F.lit(0.0)).alias("score"))
+
+
+def fuzzy_key_winners(pk: DataFrame, lk: DataFrame, doc_hits: DataFrame, scorers: list[Scorer],
+                      cap: int = DEFAULT_CAP, block_on_aliases: bool = False, fold: bool = False,
+                      pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """Best candidate per party name key and matcher: columns nombre_full, then ``w_<name>`` structs.
+
+    A party's fuzzy winner depends only on its name key (the key fixes its block
+    and the block fixes the candidates), so scoring runs on distinct name keys on
+    both sides, and parties that share a name share the result. Levenshtein
+    scores whole blocks in a task; the phonetic matcher needs only an
+    equi-join; any other matcher scores the salted pairs and keeps the best.
+    """
+    party_names = party_name_keys(pk, doc_hits)
+    list_names = block_name_keys(lk, cap, block_on_aliases, fold)
+    tables = []
+    for s in scorers:
+        if s is LEVENSHTEIN:
+            won = levenshtein_key_winners(party_names, list_names, pairs_per_task)
+        elif s is PHONETIC:
+            won = phonetic_key_winners(party_names, list_names)
+        else:
+            pairs = scored_name_keys(party_names, list_names, [s], pairs_per_task)
+            won = (pairs.groupBy("nombre_full")
+                        .agg(F.min(_winner_struct(F.col(f"score_{s.name}"))).alias("w"))
+                        .select("nombre_full", "w.id_registro", "w.pos", "w.fuente", "w.is_alias", "w.raw",
+                                (-F.col("w.neg")).alias("score")))
+        tables.append(won.select("nombre_full", _winner_struct(F.col("score")).alias(f"w_{s.name}")))
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.join(t, "nombre_full")
+    return out
+
+
 def classify(doc_hit: Column, score: Column, is_alias: Column, alias_needs_threshold: bool = False,
              threshold: float = DEFAULT_LOW) -> Column:
     """Match type: the first rule that applies, in the documented order."""
@@ -274,18 +456,20 @@ def review_flag(doc_hit: Column, score: Column, low: float = DEFAULT_LOW,
 
 def screen_winners(pk: DataFrame, lk: DataFrame, scorer: Scorer = LEVENSHTEIN, cap: int = DEFAULT_CAP,
                    block_on_aliases: bool = False, fold: bool = False,
-                   parties_per_task: int = PARTIES_PER_TASK) -> DataFrame:
+                   pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """One row per party: document hit, else best fuzzy candidate, else an empty result.
 
     Columns: id_tercero, id_registro, fuente, score, is_alias, doc_hit, nombre_lista,
     plus the party's nombre_tercero (and coincidencia when present).
     """
     hits = document_hits(pk, lk)
-    fuzzy = best_per_party(scored_variants(pk, lk, hits, scorer, cap, block_on_aliases, fold,
-                                           parties_per_task))
+    by_key = fuzzy_key_winners(pk, lk, hits, [scorer], cap, block_on_aliases, fold, pairs_per_task)
+    fuzzy = (unmatched_parties(pk, hits).select("id_tercero", "nombre_full")
+             .join(by_key, "nombre_full")
+             .select("id_tercero", *_winner_fields(F.col(f"w_{scorer.name}"))))
     winners = (hits.select("id_tercero", "id_registro", "fuente", "score", F.lit(False).alias("is_alias"),
                            F.lit(True).alias("doc_hit"), "nombre_lista")
-                   .unionByName(fuzzy.withColumn("doc_hit", F.lit(False))))
+                   .unionByName(fuzzy))
     extra = [c for c in ("coincidencia",) if c in pk.columns]
     return (pk.select("id_tercero", "nombre_tercero", *extra)
               .join(winners, "id_tercero", "left")
@@ -322,47 +506,22 @@ def top_report(report: DataFrame, n: int = 20, matches_only: bool = True) -> Dat
 
 
 
-def scored_variants_many(pk: DataFrame, lk: DataFrame, doc_hits: DataFrame, scorers: list[Scorer],
-                         cap: int = DEFAULT_CAP, parties_per_task: int = PARTIES_PER_TASK) -> DataFrame:
-    """Every blocked (party, record, variant) pair scored by each of ``scorers``, from one block join.
-
-    Columns: id_tercero, id_registro, fuente, pos, is_alias, raw and ``score_<name>`` per scorer.
-    """
-    variants = name_variants(lk)
-    capped = cap_blocks(record_blocks(lk), cap)
-    list_b = capped.join(variants, "id_registro").join(lk.select("id_registro", "fuente"), "id_registro")
-    parties_b = unmatched_parties(pk, doc_hits).select("id_tercero", "nombre_full", "block")
-    scores = []
-    for s in scorers:
-        if s.feature is not None:
-            list_b = list_b.withColumn(f"_f_{s.name}", s.feature(F.col("name_key")))
-            parties_b = parties_b.withColumn(f"_p_{s.name}", s.feature(F.col("nombre_full")))
-            scores.append(s.score(F.col(f"_p_{s.name}"), F.col(f"_f_{s.name}")).alias(f"score_{s.name}"))
-        else:
-            scores.append(s.score(F.col("nombre_full"), F.col("name_key")).alias(f"score_{s.name}"))
-    pairs = salted_pairs(parties_b, list_b, parties_per_task)
-    return pairs.select("id_tercero", "id_registro", "fuente", "pos", "is_alias", "raw", *scores)
-
-
 def multi_model_winners(pk: DataFrame, lk: DataFrame, scorers: list[Scorer], cap: int = DEFAULT_CAP,
-                        parties_per_task: int = PARTIES_PER_TASK) -> DataFrame:
+                        pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """``screen_winners`` for several matchers at once, with a ``model`` column.
 
-    The block join and the scoring run once; one aggregation reduces the pairs
-    to a winner per party and matcher, so the pair stream is shuffled once
-    (after partial aggregation) whatever the number of matchers.
+    The block join and the scoring run once, on distinct name keys; one
+    aggregation reduces the pairs to a winner per name key and matcher, so the
+    pair stream is shuffled once (after partial aggregation) whatever the
+    number of matchers.
     """
     hits = document_hits(pk, lk)
-    scored = scored_variants_many(pk, lk, hits, scorers, cap, parties_per_task)
-    best = scored.groupBy("id_tercero").agg(*[
-        F.min(F.struct((-F.col(f"score_{s.name}")).alias("neg"), "id_registro", "pos", "fuente", "is_alias",
-                       "raw")).alias(f"w_{s.name}") for s in scorers])
-    per_model = best.select("id_tercero", F.explode(F.array(*[
+    by_key = fuzzy_key_winners(pk, lk, hits, scorers, cap, pairs_per_task=pairs_per_task)
+    per_model = by_key.select("nombre_full", F.explode(F.array(*[
         F.struct(F.lit(s.name).alias("model"), F.col(f"w_{s.name}").alias("w")) for s in scorers])).alias("m"))
-    fuzzy = per_model.select("id_tercero", F.col("m.model").alias("model"), F.col("m.w.id_registro").alias("id_registro"),
-                             F.col("m.w.fuente").alias("fuente"), (-F.col("m.w.neg")).alias("score"),
-                             F.col("m.w.is_alias").alias("is_alias"), F.lit(False).alias("doc_hit"),
-                             F.col("m.w.raw").alias("nombre_lista"))
+    fuzzy = (unmatched_parties(pk, hits).select("id_tercero", "nombre_full")
+             .join(per_model, "nombre_full")
+             .select("id_tercero", F.col("m.model").alias("model"), *_winner_fields(F.col("m.w"))))
     models = F.array(*[F.lit(s.name) for s in scorers])
     doc = hits.select("id_tercero", F.explode(models).alias("model"), "id_registro", "fuente", "score",
                       F.lit(False).alias("is_alias"), F.lit(True).alias("doc_hit"), "nombre_lista")

@@ -57,7 +57,7 @@ def test_no_candidate_gives_null_winner_and_empty_list_name(keys):
 
 def test_salting_does_not_change_results(keys):
     base = _report(*keys)
-    salted = _report(*keys, parties_per_task=1)
+    salted = _report(*keys, pairs_per_task=1)
     assert {k: tuple(v) for k, v in base.items()} == {k: tuple(v) for k, v in salted.items()}
 
 
