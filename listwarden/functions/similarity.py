@@ -237,3 +237,108 @@ def levenshtein_similarity_matrix(texts: list[str], patterns: list[str]) -> np.n
     with np.errstate(divide="ignore", invalid="ignore"):
         score = 1.0 - d / longest.astype(np.float64)
     return np.where((tl == 0) | (pl == 0), 0.0, score)
+
+
+def _text_codes(strings: list[str], alphabet_inv: np.ndarray, n_sym: int) -> np.ndarray:
+    flat, lens = _code_points(strings)
+    rows, cols = _positions(lens)
+    codes = np.full((len(strings), max(int(lens.max(initial=0)), 1)), n_sym, dtype=np.int64)
+    codes[rows, cols] = alphabet_inv
+    return codes
+
+
+def _jaro_winkler_bits(texts: list[str], patterns: list[str], prefix_weight: float = 0.1,
+                       max_prefix: int = 4, boost_threshold: float = 0.7) -> np.ndarray:
+    """``jaro_winkler`` of every (text, pattern) pair, for patterns of at most 64 characters.
+
+    Matching is the same greedy scan: each text character takes the first unused
+    equal pattern character inside the window, found as the lowest set bit of
+    (positions holding that character) & (window) & ~(used).
+    """
+    tflat, tl = _code_points(texts)
+    pflat, pm = _code_points(patterns)
+    alphabet, inv = np.unique(np.concatenate([tflat, pflat]), return_inverse=True)
+    n_sym = len(alphabet)
+    tcodes = _text_codes(texts, inv[:len(tflat)], n_sym)
+    pcodes = _text_codes(patterns, inv[len(tflat):], n_sym + 1)
+    p_rows, p_cols = _positions(pm)
+    peq = np.zeros((n_sym + 1, len(patterns)), dtype=np.uint64)
+    np.bitwise_or.at(peq, (inv[len(tflat):], p_rows), np.left_shift(_ONE, p_cols.astype(np.uint64)))
+    out = np.empty((len(texts), len(patterns)), dtype=np.float64)
+    step = max(1, _CHUNK_CELLS // max(len(patterns), 1))
+    for lo in range(0, len(texts), step):
+        hi = min(lo + step, len(texts))
+        out[lo:hi] = _jaro_winkler_chunk(tcodes[lo:hi], tl[lo:hi], pcodes, pm, peq,
+                                         prefix_weight, max_prefix, boost_threshold)
+    return out
+
+
+def _bit_mask(n: np.ndarray) -> np.ndarray:
+    """Low ``n`` bits set (n in 0..64)."""
+    n = n.astype(np.uint64)
+    full = n >= np.uint64(_WORD)
+    return np.where(full, _ALL_ONES, (_ONE << np.minimum(n, np.uint64(_WORD - 1))) - _ONE)
+
+
+def _jaro_winkler_chunk(tcodes, tl, pcodes, pm, peq, prefix_weight, max_prefix, boost_threshold):
+    shape = (len(tl), len(pm))
+    l1 = np.broadcast_to(tl[:, None], shape)
+    l2 = np.broadcast_to(pm[None, :], shape)
+    window = np.maximum(np.maximum(l1, l2) // 2 - 1, 0)
+    used = np.zeros(shape, dtype=np.uint64)
+    t_len = int(tl.max(initial=0))
+    # Matched text characters in text order, and how many there are so far.
+    seq1 = np.zeros(shape + (max(t_len, 1),), dtype=np.int64)
+    m = np.zeros(shape, dtype=np.int64)
+    rows = np.arange(shape[0])[:, None]
+    cols = np.arange(shape[1])[None, :]
+    for i in range(t_len):
+        lo = np.maximum(0, i - window)
+        hi = np.minimum(l2, i + window + 1)
+        span = _bit_mask(np.maximum(hi, lo)) & ~_bit_mask(lo)
+        c = tcodes[:, i]
+        cand = peq[c] & span & ~used
+        cand[i >= tl] = 0
+        low = cand & (~cand + _ONE)
+        hit = low != 0
+        used |= low
+        seq1[rows, cols, np.minimum(m, seq1.shape[2] - 1)] = np.where(hit, c[:, None], seq1[rows, cols, np.minimum(m, seq1.shape[2] - 1)])
+        m += hit
+    # Matched pattern characters in pattern order, compared with the text's.
+    transposed = np.zeros(shape, dtype=np.int64)
+    k = np.zeros(shape, dtype=np.int64)
+    for j in range(pcodes.shape[1]):
+        bit = (used >> np.uint64(j)) & _ONE
+        on = bit != 0
+        mine = seq1[rows, cols, np.minimum(k, seq1.shape[2] - 1)]
+        transposed += on & (mine != pcodes[None, :, j])
+        k += on
+    mf = m.astype(np.float64)
+    t = transposed / 2.0
+    with np.errstate(divide="ignore", invalid="ignore"):
+        jaro = (mf / l1 + mf / l2 + (mf - t) / mf) / 3.0
+    prefix = np.zeros(shape, dtype=np.int64)
+    going = np.ones(shape, dtype=bool)
+    for q in range(max_prefix):
+        tc = tcodes[:, q][:, None] if q < tcodes.shape[1] else np.full((shape[0], 1), -1)
+        pc = pcodes[:, q][None, :] if q < pcodes.shape[1] else np.full((1, shape[1]), -2)
+        going &= (tc == pc) & (q < l1) & (q < l2)
+        prefix += going
+    boosted = jaro + prefix * prefix_weight * (1.0 - jaro)
+    score = np.where(jaro > boost_threshold, boosted, jaro)
+    return np.where((m == 0) | (l1 == 0) | (l2 == 0), 0.0, score)
+
+
+def jaro_winkler_similarity_matrix(texts: list[str], patterns: list[str]) -> np.ndarray:
+    """``jaro_winkler(text, pattern)`` of every pair; patterns over 64 characters go pair by pair."""
+    out = np.zeros((len(texts), len(patterns)), dtype=np.float64)
+    if not texts or not patterns:
+        return out
+    pl = np.fromiter((len(s) for s in patterns), dtype=np.int64, count=len(patterns))
+    short_p = np.nonzero(pl <= _WORD)[0]
+    if len(short_p):
+        out[:, short_p] = _jaro_winkler_bits(texts, [patterns[k] for k in short_p])
+    for k in np.nonzero(pl > _WORD)[0]:
+        for i, t in enumerate(texts):
+            out[i, k] = jaro_winkler(t, patterns[k])
+    return out

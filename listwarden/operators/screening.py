@@ -35,7 +35,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.similarity import (cosine_score, jaro_winkler_score, levenshtein_score,
-                                    levenshtein_similarity_matrix, metaphone_code, phonetic_score_from_codes)
+                                    jaro_winkler_similarity_matrix, levenshtein_similarity_matrix, metaphone_code,
+                                    phonetic_score_from_codes)
 from ..functions.text import display_name, fold_accents, match_key, py_strip
 from ..schemas import PARTY_COLUMNS
 from ..sources.tables import first_per_key, latest_per_key, ROW_ORDER
@@ -66,14 +67,18 @@ class Scorer:
 
     ``feature`` runs once per party and once per list variant, before the join,
     so expensive encodings (a phonetic code) are never recomputed per pair.
+    ``matrix``, when given, scores a list of party names against a list of list
+    names at once (same values as ``score``); screening then scores whole block
+    units in a task instead of materialising pairs.
     """
     name: str
     score: Callable[[Column, Column], Column]
     feature: Callable[[Column], Column] | None = None
+    matrix: Callable[[list[str], list[str]], np.ndarray] | None = None
 
 
-LEVENSHTEIN = Scorer("levenshtein", levenshtein_score)
-JARO_WINKLER = Scorer("jaro_winkler", jaro_winkler_score)
+LEVENSHTEIN = Scorer("levenshtein", levenshtein_score, matrix=levenshtein_similarity_matrix)
+JARO_WINKLER = Scorer("jaro_winkler", jaro_winkler_score, matrix=jaro_winkler_similarity_matrix)
 PHONETIC = Scorer("phonetic", phonetic_score_from_codes, metaphone_code)
 SCORERS = {s.name: s for s in (LEVENSHTEIN, JARO_WINKLER, PHONETIC)}
 
@@ -338,41 +343,43 @@ _WINNER_SCHEMA = ("nombre_full string, id_registro string, pos int, fuente strin
                   "raw string, score double")
 
 
-def _levenshtein_unit(parties: pd.DataFrame, names: pd.DataFrame) -> pd.DataFrame:
-    """Best list name per party name of one (block, salt) unit.
+def _unit_winners(similarity: Callable[[list[str], list[str]], np.ndarray]):
+    """applyInPandas function: best list name per party name of one (block, salt) unit.
 
     List names are sorted by (id_registro, pos) so that the first maximum of a
     row (what ``argmax`` returns) is the tie-break winner.
     """
-    if parties.empty or names.empty:
-        text = np.array([], dtype=object)
-        return pd.DataFrame({"nombre_full": text, "id_registro": text, "pos": np.array([], dtype=np.int32),
-                             "fuente": text, "is_alias": np.array([], dtype=bool), "raw": text,
-                             "score": np.array([], dtype=np.float64)})
-    names = names.sort_values(["id_registro", "pos"], kind="stable").reset_index(drop=True)
-    keys = parties["nombre_full"].tolist()
-    pattern = names["name_key"].tolist()
-    best_at, best_score = [], []
-    step = max(1, _UNIT_CELLS // len(pattern))
-    for lo in range(0, len(keys), step):
-        score = levenshtein_similarity_matrix(keys[lo:lo + step], pattern)
-        at = score.argmax(axis=1)
-        best_at.append(at)
-        best_score.append(score[np.arange(len(at)), at])
-    at = np.concatenate(best_at)
-
-    def pick(col: str, dtype=object) -> np.ndarray:
-        return names[col].to_numpy(dtype=dtype)[at]
-
-    return pd.DataFrame({"nombre_full": np.asarray(keys, dtype=object), "id_registro": pick("id_registro"),
-                         "pos": pick("pos", np.int32), "fuente": pick("fuente"),
-                         "is_alias": pick("is_alias", bool), "raw": pick("raw"),
-                         "score": np.concatenate(best_score)})
-
-
-def levenshtein_key_winners(party_names: DataFrame, list_names: DataFrame,
-                            pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
-    """Levenshtein winner per party name key, scored block by block without materialising pairs.
+    def best(parties: pd.DataFrame, names: pd.DataFrame) -> pd.DataFrame:
+        if parties.empty or names.empty:
+            text = np.array([], dtype=object)
+            return pd.DataFrame({"nombre_full": text, "id_registro": text, "pos": np.array([], dtype=np.int32),
+                                 "fuente": text, "is_alias": np.array([], dtype=bool), "raw": text,
+                                 "score": np.array([], dtype=np.float64)})
+        names = names.sort_values(["id_registro", "pos"], kind="stable").reset_index(drop=True)
+        keys = parties["nombre_full"].tolist()
+        pattern = names["name_key"].tolist()
+        best_at, best_score = [], []
+        step = max(1, _UNIT_CELLS // len(pattern))
+        for lo in range(0, len(keys), step):
+            score = similarity(keys[lo:lo + step], pattern)
+            at = score.argmax(axis=1)
+            best_at.append(at)
+            best_score.append(score[np.arange(len(at)), at])
+        at = np.concatenate(best_at)
+
+        def pick(col: str, dtype=object) -> np.ndarray:
+            return names[col].to_numpy(dtype=dtype)[at]
+
+        return pd.DataFrame({"nombre_full": np.asarray(keys, dtype=object), "id_registro": pick("id_registro"),
+                             "pos": pick("pos", np.int32), "fuente": pick("fuente"),
+                             "is_alias": pick("is_alias", bool), "raw": pick("raw"),
+                             "score": np.concatenate(best_score)})
+    return best
+
+
+def matrix_key_winners(party_names: DataFrame, list_names: DataFrame, scorer: Scorer,
+                       pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """Winner per party name key for a matrix scorer, block by block, without materialising pairs.
 
     The salted (block, salt) units of ``salted_units`` are co-grouped; each unit
     scores its party names against its list names as one vectorised matrix and
@@ -380,7 +387,7 @@ def levenshtein_key_winners(party_names: DataFrame, list_names: DataFrame,
     """
     p, v = salted_units(party_names, list_names, pairs_per_task, party_col="nombre_full")
     return (p.groupBy("block", "_salt").cogroup(v.groupBy("block", "_salt"))
-             .applyInPandas(_levenshtein_unit, _WINNER_SCHEMA))
+             .applyInPandas(_unit_winners(scorer.matrix), _WINNER_SCHEMA))
 
 
 def phonetic_key_winners(party_names: DataFrame, list_names: DataFrame) -> DataFrame:
@@ -412,16 +419,17 @@ def fuzzy_key_winners(pk: DataFrame, lk: DataFrame, doc_hits: DataFrame, scorers
 
     A party's fuzzy winner depends only on its name key (the key fixes its block
     and the block fixes the candidates), so scoring runs on distinct name keys on
-    both sides, and parties that share a name share the result. Levenshtein
-    scores whole blocks in a task; the phonetic matcher needs only an
-    equi-join; any other matcher scores the salted pairs and keeps the best.
+    both sides, and parties that share a name share the result. Matrix scorers
+    (Levenshtein, Jaro-Winkler) score whole block units in a task; the phonetic
+    matcher needs only an equi-join; any other matcher scores the salted pairs
+    and keeps the best.
     """
     party_names = party_name_keys(pk, doc_hits)
     list_names = block_name_keys(lk, cap, block_on_aliases, fold)
     tables = []
     for s in scorers:
-        if s is LEVENSHTEIN:
-            won = levenshtein_key_winners(party_names, list_names, pairs_per_task)
+        if s.matrix is not None:
+            won = matrix_key_winners(party_names, list_names, s, pairs_per_task)
         elif s is PHONETIC:
             won = phonetic_key_winners(party_names, list_names)
         else:

@@ -121,3 +121,20 @@ def test_change_events(spark):
                                    ("D", "R3", "NO_MATCH")], "id_tercero string, id_registro string, tipo_match string")
     got = {r.id_tercero: r.event for r in S.change_events(before, after).collect()}
     assert got == {"A": "CLEARED", "B": "LISTED", "C": "CHANGED"}
+
+
+@pytest.mark.parametrize("scorer", [S.LEVENSHTEIN, S.JARO_WINKLER, S.PHONETIC], ids=lambda s: s.name)
+def test_key_level_winners_equal_brute_force_pairs(spark, scorer):
+    """Block-unit and equi-join winners equal scoring every pair and keeping the best, on real tables."""
+    from listwarden.plans import screening_jobs as SJ
+
+    from .conftest import data_dir
+
+    pk, lk = SJ._inputs(spark, data_dir("sf0.001"))
+    hits = S.document_hits(pk, lk)
+    fast = S.screen_winners(pk, lk, scorer).filter(~F.col("doc_hit"))
+    brute = S.best_per_party(S.scored_variants(pk, lk, hits, scorer))
+    got = {r.id_tercero: (r.id_registro, round(r.score, 12), r.is_alias, r.nombre_lista)
+           for r in fast.filter(F.col("id_registro").isNotNull()).collect()}
+    want = {r.id_tercero: (r.id_registro, round(r.score, 12), r.is_alias, r.nombre_lista) for r in brute.collect()}
+    assert got == want and len(got) > 100
