@@ -156,10 +156,12 @@ def _bit_parallel(texts: list[str], patterns: list[str]) -> np.ndarray:
     np.bitwise_or.at(peq, (inv[len(tflat):], p_rows), np.left_shift(_ONE, p_cols.astype(np.uint64)))
     top = np.left_shift(_ONE, (np.maximum(pm, 1) - 1).astype(np.uint64))
     out = np.empty((len(texts), len(patterns)), dtype=np.int64)
+    order = np.argsort(tl, kind="stable")
     step = max(1, _CHUNK_CELLS // max(len(patterns), 1))
     for lo in range(0, len(texts), step):
-        hi = min(lo + step, len(texts))
-        out[lo:hi] = _advance(tcodes[lo:hi], tl[lo:hi], peq, pm, top)
+        # Texts go shortest first, so a chunk's steps stop at its own longest text.
+        rows = order[lo:lo + step]
+        out[rows] = _advance(tcodes[rows], tl[rows], peq, pm, top)
     return out
 
 
@@ -265,11 +267,20 @@ def _jaro_winkler_bits(texts: list[str], patterns: list[str], prefix_weight: flo
     peq = np.zeros((n_sym + 1, len(patterns)), dtype=np.uint64)
     np.bitwise_or.at(peq, (inv[len(tflat):], p_rows), np.left_shift(_ONE, p_cols.astype(np.uint64)))
     out = np.empty((len(texts), len(patterns)), dtype=np.float64)
-    step = max(1, _CHUNK_CELLS // max(len(patterns), 1))
-    for lo in range(0, len(texts), step):
-        hi = min(lo + step, len(texts))
-        out[lo:hi] = _jaro_winkler_chunk(tcodes[lo:hi], tl[lo:hi], pcodes, pm, peq,
-                                         prefix_weight, max_prefix, boost_threshold)
+    order = np.argsort(tl, kind="stable")
+    base = max(1, _CHUNK_CELLS // max(len(patterns), 1))
+    lo = 0
+    while lo < len(order):
+        # Texts go shortest first; a chunk's match buffer holds rows x patterns x its
+        # longest text, so chunks of long texts take fewer rows.
+        rows = order[lo:lo + base]
+        width = max(int(tl[rows].max(initial=0)), 1)
+        fit = max(1, (_CHUNK_CELLS * 64) // (max(len(patterns), 1) * width))
+        rows = rows[:fit]
+        width = max(int(tl[rows].max(initial=0)), 1)
+        out[rows] = _jaro_winkler_chunk(tcodes[rows][:, :width], tl[rows], pcodes, pm, peq,
+                                        prefix_weight, max_prefix, boost_threshold)
+        lo += len(rows)
     return out
 
 

@@ -45,7 +45,7 @@ DEFAULT_CAP = 5000
 DEFAULT_LOW = 0.50
 DEFAULT_HIGH = 0.65
 EXACT_NAME = 0.9999
-PAIRS_PER_TASK = 1_000_000
+PAIRS_PER_TASK = 500_000
 # Score cells per vectorised step inside one block unit (bounds task memory).
 _UNIT_CELLS = 1 << 18
 BLOCK_LEN = 3
@@ -212,12 +212,16 @@ def salted_units(parties_b: DataFrame, list_b: DataFrame, pairs_per_task: int =
     rows are copied once per salt. The per-block count table is bounded by the
     key alphabet (37^3 rows) and is broadcast.
 
-    Both sides are hash-repartitioned on (block, salt) into the session's
-    shuffle-partition count. The inputs are small in bytes while the join output
-    is large, so a size-based coalescing of these shuffles would put the whole
-    pair stream into very few tasks; an explicit partition count keeps it spread.
+    Both sides are hash-repartitioned on (block, salt) into an explicit count:
+    the session's shuffle partitions, and at least four per core so that units
+    that hash together even out over the cores. The inputs are small in bytes
+    while the join output is large, so a size-based coalescing of these shuffles
+    would put the whole pair stream into very few tasks; an explicit partition
+    count keeps it spread.
     """
-    n_parts = int(parties_b.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    session = parties_b.sparkSession
+    n_parts = max(int(session.conf.get("spark.sql.shuffle.partitions")),
+                  4 * session.sparkContext.defaultParallelism)
     p_n = parties_b.groupBy("block").agg(F.count(F.lit(1)).alias("_p"))
     l_n = list_b.groupBy("block").agg(F.count(F.lit(1)).alias("_l"))
     units = F.ceil(F.col("_p") * F.col("_l") / F.lit(float(pairs_per_task)))
