@@ -16,16 +16,19 @@ screen scores distinct party name keys against the distinct name keys of each
 block (one representative variant per key) and joins winners back to parties
 by name key; parties sharing a name are scored once. Party name prefixes are
 skewed (one block may hold a large share of all parties). The block join is
-therefore salted: each block is split into ``ceil(party names * list names /
-pairs_per_task)`` salts (the per-block count table has at most 37^3 rows, since
-keys hold only A-Z, 0-9 and space, so it is broadcast), party rows pick a salt
-by hash and the (capped, hence bounded) list side of the block is replicated
-once per salt. Scores are reduced to one winner per name key with a partial aggregation, so
-only winners cross the final shuffle. No pair is dropped and no party is sampled.
+therefore tiled: each block is cut into a grid of party salts by list salts so
+that every tile holds about ``pairs_per_task`` pairs (the per-block count table
+has at most 37^3 rows, since keys hold only A-Z, 0-9 and space, so it is
+broadcast). Party rows are copied once per list salt and list rows once per
+party salt, which grows with the square root of a block's pairs. Matrix scorers
+reduce each tile to one winner per party name, and those to one per name key,
+so only winners cross the final shuffle. No pair is dropped and no party is
+sampled.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from collections.abc import Callable
 
@@ -45,7 +48,7 @@ DEFAULT_CAP = 5000
 DEFAULT_LOW = 0.50
 DEFAULT_HIGH = 0.65
 EXACT_NAME = 0.9999
-PAIRS_PER_TASK = 500_000
+PAIRS_PER_TASK = 250_000
 # Score cells per vectorised step inside one block unit (bounds task memory).
 _UNIT_CELLS = 1 << 18
 BLOCK_LEN = 3
@@ -201,48 +204,59 @@ def unmatched_parties(pk: DataFrame, doc_hits: DataFrame) -> DataFrame:
               .withColumn("block", block_of(F.col("nombre_full"))))
 
 
+TILE_KEYS = ["block", "_ps", "_ls"]
+
+
 def salted_units(parties_b: DataFrame, list_b: DataFrame, pairs_per_task: int = PAIRS_PER_TASK,
                  party_col: str = "id_tercero") -> tuple[DataFrame, DataFrame]:
-    """Both sides of the block join with a ``_salt`` column, partitioned on (block, _salt).
-
-    ``parties_b`` and ``list_b`` both carry ``block``; a party row picks its salt
-    by a hash of ``party_col``. A block gets ``ceil(parties * list rows /
-    pairs_per_task)`` salts (at most one per party), so each (block, salt) unit
-    yields about ``pairs_per_task`` pairs however skewed the block is; its list
-    rows are copied once per salt. The per-block count table is bounded by the
-    key alphabet (37^3 rows) and is broadcast.
-
-    Both sides are hash-repartitioned on (block, salt) into an explicit count:
-    the session's shuffle partitions, and at least four per core so that units
-    that hash together even out over the cores. The inputs are small in bytes
-    while the join output is large, so a size-based coalescing of these shuffles
-    would put the whole pair stream into very few tasks; an explicit partition
-    count keeps it spread.
+    """Both sides of the block join cut into tiles, partitioned on (block, _ps, _ls).
+
+    ``parties_b`` and ``list_b`` both carry ``block``. A block is cut into a grid
+    of ``ceil(parties / side)`` party salts by ``ceil(list rows / side)`` list
+    salts, ``side = sqrt(pairs_per_task)``: a party row picks its party salt by
+    a hash of ``party_col`` and is copied to every list salt of its block; a list
+    row picks its list salt by a hash of the whole row and is copied to every
+    party salt. Each (party salt, list salt) tile then yields about
+    ``pairs_per_task`` pairs however skewed the block is, every pair falls in
+    exactly one tile, and copies grow with the square root of a block's pairs
+    rather than with its list size squared. The per-block count table is
+    bounded by the key alphabet (37^3 rows) and is broadcast.
+
+    Both sides are hash-repartitioned on the tile into an explicit count: the
+    session's shuffle partitions, and at least four per core so that tiles that
+    hash together even out over the cores. The inputs are small in bytes while
+    the join output is large, so a size-based coalescing of these shuffles would
+    put the whole pair stream into very few tasks; an explicit partition count
+    keeps it spread.
     """
     session = parties_b.sparkSession
     n_parts = max(int(session.conf.get("spark.sql.shuffle.partitions")),
                   4 * session.sparkContext.defaultParallelism)
+    side = float(max(1, int(math.sqrt(pairs_per_task))))
     p_n = parties_b.groupBy("block").agg(F.count(F.lit(1)).alias("_p"))
     l_n = list_b.groupBy("block").agg(F.count(F.lit(1)).alias("_l"))
-    units = F.ceil(F.col("_p") * F.col("_l") / F.lit(float(pairs_per_task)))
-    salts = F.broadcast(p_n.join(l_n, "block").select(
-        "block", F.least(F.col("_p"), F.greatest(F.lit(1), units)).cast("int").alias("_salts")))
-    p = (parties_b.join(salts, "block")
-                  .withColumn("_salt", F.pmod(F.xxhash64(party_col), F.col("_salts")).cast("int"))
-                  .drop("_salts")
-                  .repartition(n_parts, "block", "_salt"))
-    lst = (list_b.join(salts, "block")
-                 .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-                 .drop("_salts")
-                 .repartition(n_parts, "block", "_salt"))
+    grid = F.broadcast(p_n.join(l_n, "block").select(
+        "block", F.ceil(F.col("_p") / F.lit(side)).cast("int").alias("_np"),
+        F.ceil(F.col("_l") / F.lit(side)).cast("int").alias("_nl")))
+    p = (parties_b.join(grid, "block")
+                  .withColumn("_ps", F.pmod(F.xxhash64(party_col), F.col("_np")).cast("int"))
+                  .withColumn("_ls", F.explode(F.sequence(F.lit(0), F.col("_nl") - 1)))
+                  .drop("_np", "_nl")
+                  .repartition(n_parts, *TILE_KEYS))
+    row_hash = F.xxhash64(*[F.col(c) for c in list_b.columns])
+    lst = (list_b.join(grid, "block")
+                 .withColumn("_ls", F.pmod(row_hash, F.col("_nl")).cast("int"))
+                 .withColumn("_ps", F.explode(F.sequence(F.lit(0), F.col("_np") - 1)))
+                 .drop("_np", "_nl")
+                 .repartition(n_parts, *TILE_KEYS))
     return p, lst
 
 
 def salted_pairs(parties_b: DataFrame, list_b: DataFrame, pairs_per_task: int = PAIRS_PER_TASK,
                  party_col: str = "id_tercero") -> DataFrame:
-    """Equi-join parties and list rows on block, heavy blocks split into salts (see ``salted_units``)."""
+    """Equi-join parties and list rows on block, heavy blocks cut into tiles (see ``salted_units``)."""
     p, lst = salted_units(parties_b, list_b, pairs_per_task, party_col)
-    return p.join(lst, ["block", "_salt"]).drop("_salt")
+    return p.join(lst, TILE_KEYS).drop("_ps", "_ls")
 
 
 def block_candidates(pk: DataFrame, lk: DataFrame, doc_hits: DataFrame, cap: int = DEFAULT_CAP,
@@ -348,7 +362,7 @@ _WINNER_SCHEMA = ("nombre_full string, id_registro string, pos int, fuente strin
 
 
 def _unit_winners(similarity: Callable[[list[str], list[str]], np.ndarray]):
-    """applyInPandas function: best list name per party name of one (block, salt) unit.
+    """applyInPandas function: best list name per party name of one tile.
 
     List names are sorted by (id_registro, pos) so that the first maximum of a
     row (what ``argmax`` returns) is the tie-break winner.
@@ -383,15 +397,21 @@ def _unit_winners(similarity: Callable[[list[str], list[str]], np.ndarray]):
 
 def matrix_key_winners(party_names: DataFrame, list_names: DataFrame, scorer: Scorer,
                        pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
-    """Winner per party name key for a matrix scorer, block by block, without materialising pairs.
-
-    The salted (block, salt) units of ``salted_units`` are co-grouped; each unit
-    scores its party names against its list names as one vectorised matrix and
-    returns only the winner of each party name (columns as ``_WINNER_SCHEMA``).
+    """Winner per party name key for a matrix scorer, tile by tile, without materialising pairs.
+
+    The tiles of ``salted_units`` are co-grouped; each tile scores its party
+    names against its list names as one vectorised matrix and returns only the
+    best list name of each party name. A party name meets its block's list salts
+    in separate tiles, so the tile winners are reduced once more per party name
+    (highest score, then smaller id_registro, then position), one small row per
+    tile. Columns as ``_WINNER_SCHEMA``.
     """
     p, v = salted_units(party_names, list_names, pairs_per_task, party_col="nombre_full")
-    return (p.groupBy("block", "_salt").cogroup(v.groupBy("block", "_salt"))
-             .applyInPandas(_unit_winners(scorer.matrix), _WINNER_SCHEMA))
+    per_tile = (p.groupBy(*TILE_KEYS).cogroup(v.groupBy(*TILE_KEYS))
+                 .applyInPandas(_unit_winners(scorer.matrix), _WINNER_SCHEMA))
+    return (per_tile.groupBy("nombre_full").agg(F.min(_winner_struct(F.col("score"))).alias("w"))
+                    .select("nombre_full", "w.id_registro", "w.pos", "w.fuente", "w.is_alias", "w.raw",
+                            (-F.col("w.neg")).alias("score")))
 
 
 def phonetic_key_winners(party_names: DataFrame, list_names: DataFrame) -> DataFrame:
