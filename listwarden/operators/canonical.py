@@ -50,30 +50,40 @@ def ofac_code_values(codes: DataFrame) -> DataFrame:
     return best.select("snapshot_day", "ref_id", normalize_text(F.col("value")).alias("value"))
 
 
-def _names_split(names: Column):
-    """(primary struct or NULL, aliases array) from an entity's names array."""
-    firsts = F.transform(names, lambda n: F.struct(
+def _with_names_split(df: DataFrame) -> DataFrame:
+    """Add ``_pfull``/``_plast`` (raw primary name, NULL when none) and ``_aliases``.
+
+    Names without a first-translation full name are dropped; the primary is the
+    first kept name flagged ``true``; aliases are the other kept full names,
+    normalised, non-empty and distinct in order. Each step is its own
+    projection that refers to the previous one's column, so a row's name array
+    is walked a fixed number of times (a nested reference to the primary inside
+    the alias filter would re-run the whole pipeline per element).
+    """
+    firsts = F.transform(F.col("names"), lambda n: F.struct(
         F.lower(py_strip(n.getField("is_primary"))).alias("p"),
         F.try_element_at(n.getField("translations"), F.lit(1)).getField("full_name").alias("full"),
         F.try_element_at(n.getField("translations"), F.lit(1)).getField("last_name").alias("last")))
     kept = F.filter(firsts, lambda x: x.getField("full").isNotNull() & (py_strip(x.getField("full")) != ""))
-    indexed = F.transform(kept, lambda x, i: F.struct(i.alias("i"), x.getField("p").alias("p"),
-                                                      x.getField("full").alias("full"),
-                                                      x.getField("last").alias("last")))
-    primary = F.try_element_at(F.filter(indexed, lambda x: x.getField("p") == "true"), F.lit(1))
-    others = F.filter(indexed, lambda x: primary.isNull() | (x.getField("i") != primary.getField("i")))
-    aliases = F.array_distinct(F.filter(normalize_text_array(F.transform(others, lambda x: x.getField("full"))),
-                                        lambda x: x.isNotNull()))
-    return primary, F.coalesce(aliases, _empty())
+    staged = (df.withColumn("_kept", kept)
+                .withColumn("_ppos", F.coalesce(F.array_position(
+                    F.transform(F.col("_kept"), lambda x: x.getField("p")), "true"), F.lit(0)).cast("int"))
+                .withColumn("_primary", F.when(F.col("_ppos") > 0, F.element_at(F.col("_kept"), F.col("_ppos"))))
+                .withColumn("_others", F.transform(F.filter(F.col("_kept"), lambda x, i: i + 1 != F.col("_ppos")),
+                                                   lambda x: x.getField("full"))))
+    aliases = F.array_distinct(F.filter(normalize_text_array(F.col("_others")), lambda x: x.isNotNull()))
+    return (staged.withColumn("_aliases", F.coalesce(aliases, _empty()))
+                  .withColumn("_pfull", F.col("_primary").getField("full"))
+                  .withColumn("_plast", F.col("_primary").getField("last"))
+                  .drop("_kept", "_ppos", "_primary", "_others"))
 
 
 def split_primary_alias(entities: DataFrame) -> DataFrame:
     """Primary full and last name (raw) and ordered distinct normalised aliases per entity row."""
-    primary, aliases = _names_split(F.col("names"))
-    return entities.select("snapshot_day", "identity_id",
-                           primary.getField("full").alias("primary_full"),
-                           primary.getField("last").alias("primary_last"),
-                           aliases.alias("aliases"))
+    return _with_names_split(entities).select("snapshot_day", "identity_id",
+                                              F.col("_pfull").alias("primary_full"),
+                                              F.col("_plast").alias("primary_last"),
+                                              F.col("_aliases").alias("aliases"))
 
 
 def _code_lists(refs: Column, code_map: Column) -> Column:
@@ -138,17 +148,16 @@ def resolved_codes_view(entities: DataFrame, codes: DataFrame) -> DataFrame:
 
 def ofac_canonical(entities: DataFrame, codes: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Canonical rows of the US list, one per entity row, keyed by snapshot_day."""
-    r = resolve_codes(entities, codes)
-    primary, aliases = _names_split(F.col("names"))
+    r = _with_names_split(resolve_codes(entities, codes))
     natural = F.lower(py_strip(F.col("entity_type"))) == "individual"
     first_date = F.try_element_at(F.col("sanctions_lists"), F.lit(1)).getField("date_published")
     df = r.select(
         "snapshot_day",
         F.lit("OFAC").alias("fuente"),
         F.when(natural, F.lit(NATURAL)).otherwise(F.lit(JURIDICAL)).alias("tipo_sujeto"),
-        normalize_text(primary.getField("full")).alias("nombres"),
-        F.when(natural, normalize_text(primary.getField("last"))).alias("apellidos"),
-        aliases.alias("aliases"),
+        normalize_text(F.col("_pfull")).alias("nombres"),
+        F.when(natural, normalize_text(F.col("_plast"))).alias("apellidos"),
+        F.col("_aliases").alias("aliases"),
         _null().alias("fecha_nacimiento"),
         _empty().alias("nacionalidad"),
         _null().alias("numero_documento"),

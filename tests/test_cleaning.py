@@ -113,3 +113,52 @@ def test_levenshtein_score_swap_costs_two(spark):
                                         ("KNIGHT", "NT"), ("PHILIP", "FLP")])
 def test_double_metaphone_primary(word, code):
     assert double_metaphone(word)[0] == code
+
+
+def _split_by_hand(names):
+    """Plain-Python primary/alias split: the rule the Spark projection must follow."""
+    kept = []
+    for n in names or []:
+        tr = (n["translations"] or [None])[0]
+        full = tr["full_name"] if tr else None
+        if full is not None and full.strip() != "":
+            kept.append(((n["is_primary"] or "").strip().lower(), full, tr["last_name"]))
+    pos = next((i for i, k in enumerate(kept) if k[0] == "true"), None)
+    primary = kept[pos] if pos is not None else None
+    aliases = []
+    for i, k in enumerate(kept):
+        v = _fold(k[1])
+        if i != pos and v is not None and v not in aliases:
+            aliases.append(v)
+    return (primary[1] if primary else None, primary[2] if primary else None, aliases)
+
+
+def _fold(value):
+    import re
+    import unicodedata
+    s = unicodedata.normalize("NFKD", value.strip())
+    s = re.sub(r"\s+", " ", "".join(c for c in s if not unicodedata.combining(c)).upper())
+    return s or None
+
+
+def test_split_primary_alias_matches_hand_rule(spark):
+    from listwarden.operators.canonical import split_primary_alias
+
+    def name(primary, full, last=None):
+        return {"is_primary": primary, "translations": [{"full_name": full, "last_name": last}]}
+
+    rows = [
+        ("d1", "a", [name("true", "Ana Ruiz", "Ruiz"), name("false", "ana  ruiz"), name("false", "Ána Ruíz")]),
+        ("d1", "b", [name("false", "Alias One"), name(" TRUE ", "Main Name", "Name"), name("true", "Second")]),
+        ("d1", "c", [name("false", "   "), name("false", None), name("false", "Only Alias")]),
+        ("d1", "d", [{"is_primary": "true", "translations": []}, name("true", "After Empty")]),
+        ("d1", "e", []),
+        ("d1", "f", None),
+        ("d1", "g", [name(None, "No Flag"), name("false", "No Flag")]),
+    ]
+    schema = ("snapshot_day string, identity_id string, names array<struct<is_primary:string,"
+              "translations:array<struct<full_name:string,last_name:string>>>>")
+    got = {r.identity_id: (r.primary_full, r.primary_last, list(r.aliases))
+           for r in split_primary_alias(spark.createDataFrame(rows, schema)).collect()}
+    for _, ident, names in rows:
+        assert got[ident] == _split_by_hand(names), ident
