@@ -414,6 +414,32 @@ def matrix_key_winners(party_names: DataFrame, list_names: DataFrame, scorer: Sc
                             (-F.col("w.neg")).alias("score")))
 
 
+def _unit_winners_by_model(models: list[tuple[str, Callable[[list[str], list[str]], np.ndarray]]]):
+    """applyInPandas function: ``_unit_winners`` of one tile for several matrix scorers, with a model column."""
+    per_model = [(name, _unit_winners(similarity)) for name, similarity in models]
+
+    def best(parties: pd.DataFrame, names: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([fn(parties, names).assign(model=name) for name, fn in per_model], ignore_index=True)
+    return best
+
+
+def matrix_key_winners_by_model(party_names: DataFrame, list_names: DataFrame, scorers: list[Scorer],
+                                pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """``matrix_key_winners`` for several matrix scorers from one tile shuffle and one Python pass.
+
+    Each tile is scored by every matcher in the same task; one aggregation per
+    party name keeps each matcher's winner. Columns: nombre_full, then a
+    ``w_<name>`` winner struct per scorer.
+    """
+    p, v = salted_units(party_names, list_names, pairs_per_task, party_col="nombre_full")
+    per_tile = (p.groupBy(*TILE_KEYS).cogroup(v.groupBy(*TILE_KEYS))
+                 .applyInPandas(_unit_winners_by_model([(s.name, s.matrix) for s in scorers]),
+                                _WINNER_SCHEMA + ", model string"))
+    return per_tile.groupBy("nombre_full").agg(*[
+        F.min(F.when(F.col("model") == s.name, _winner_struct(F.col("score")))).alias(f"w_{s.name}")
+        for s in scorers])
+
+
 def phonetic_key_winners(party_names: DataFrame, list_names: DataFrame) -> DataFrame:
     """Phonetic winner per party name key by equi-join, with no pair enumeration.
 
@@ -444,15 +470,21 @@ def fuzzy_key_winners(pk: DataFrame, lk: DataFrame, doc_hits: DataFrame, scorers
     A party's fuzzy winner depends only on its name key (the key fixes its block
     and the block fixes the candidates), so scoring runs on distinct name keys on
     both sides, and parties that share a name share the result. Matrix scorers
-    (Levenshtein, Jaro-Winkler) score whole block units in a task; the phonetic
+    (Levenshtein, Jaro-Winkler) score whole block units in a task, all of them in
+    one pass over the same tiles when more than one is asked for; the phonetic
     matcher needs only an equi-join; any other matcher scores the salted pairs
     and keeps the best.
     """
     party_names = party_name_keys(pk, doc_hits)
     list_names = block_name_keys(lk, cap, block_on_aliases, fold)
     tables = []
+    matrix = [s for s in scorers if s.matrix is not None]
+    if len(matrix) > 1:
+        tables.append(matrix_key_winners_by_model(party_names, list_names, matrix, pairs_per_task))
     for s in scorers:
         if s.matrix is not None:
+            if len(matrix) > 1:
+                continue
             won = matrix_key_winners(party_names, list_names, s, pairs_per_task)
         elif s is PHONETIC:
             won = phonetic_key_winners(party_names, list_names)
@@ -466,7 +498,7 @@ def fuzzy_key_winners(pk: DataFrame, lk: DataFrame, doc_hits: DataFrame, scorers
     out = tables[0]
     for t in tables[1:]:
         out = out.join(t, "nombre_full")
-    return out
+    return out.select("nombre_full", *[f"w_{s.name}" for s in scorers])
 
 
 def classify(doc_hit: Column, score: Column, is_alias: Column, alias_needs_threshold: bool = False,

@@ -103,9 +103,11 @@ def test_recall_never_rises_with_threshold(keys):
     assert len({r.positives for r in rows}) == 1
 
 
-def test_multi_model_winners_match_single_model_runs(keys):
+@pytest.mark.parametrize("pairs_per_task", [S.PAIRS_PER_TASK, 1])
+def test_multi_model_winners_match_single_model_runs(keys, pairs_per_task):
+    """Both matrix matchers scored in one tile pass give each matcher's own winners, however blocks are tiled."""
     pk, lk = keys
-    many = S.multi_model_winners(pk, lk, [S.LEVENSHTEIN, S.JARO_WINKLER, S.PHONETIC])
+    many = S.multi_model_winners(pk, lk, [S.LEVENSHTEIN, S.JARO_WINKLER, S.PHONETIC], pairs_per_task=pairs_per_task)
     for scorer in (S.LEVENSHTEIN, S.JARO_WINKLER, S.PHONETIC):
         single = {(r.id_tercero, r.id_registro, round(r.score, 9), r.is_alias, r.doc_hit)
                   for r in S.screen_winners(pk, lk, scorer).collect()}
