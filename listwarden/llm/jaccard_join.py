@@ -8,15 +8,16 @@ shingles alone; the inverted lists are scanned and common entries counted. The
 size that divides the two is the one with the least total cost.
 
 Copies fall together first, by a digest of the set. Sets with an equal sketch are
-then compared with one of their number, which joins most near copies into groups
-without pairing them all. The join only pairs sets of different groups, so a
-large family of near copies costs time in proportion to its size, and every link
-between groups is still found.
+then compared with the most typical of their number, which joins most near copies
+into groups without pairing them all. The join only looks for links between
+different groups. Short lists do so by pairs of entries. The sets that meet in
+long lists are compared block by block inside tasks, which return no more links
+than join groups. Every link between groups is still found.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,7 +37,8 @@ _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _BYTES[_SPACE] = 0
 _ODD = _RNG.integers(0, 2 ** 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _POWERS = np.cumprod(np.full(4096, _ODD[0]))
-SKETCHES = 4
+SKETCHES = 6
+LONG_LIST = 64
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -72,54 +74,79 @@ def shingle_set(text: str | None, words: int = 5) -> np.ndarray:
 
 
 def sketches(shingles: np.ndarray) -> list[int]:
-    """Keys that similar sets likely share: each joins the least elements under two random orders."""
-    lows = [mixed(shingles * odd).min() for odd in _ODD[-2 * SKETCHES:]]
-    return mixed(np.array(lows[::2]) * _ODD[1] + np.array(lows[1::2])).view(np.int64).tolist()
+    """Keys that similar sets likely share: each joins the least elements under three random orders."""
+    lows = np.array([mixed(shingles * odd).min() for odd in _ODD[-3 * SKETCHES:]])
+    return mixed(lows[::3] * _ODD[1] + lows[1::3] * _ODD[2] + lows[2::3] + np.arange(SKETCHES, dtype=np.uint64)).view(np.int64).tolist()
 
 
-def shingled(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
-    """Per row: key, ``n`` shingles and the set's digest ``id``; the set and its sketches once per task and digest."""
-    kind = docs.schema[key].dataType.simpleString()
+def digest(shingles: np.ndarray) -> int:
+    """A 64-bit name for a set."""
+    return int((mixed(shingles * _ODD[2]).sum() ^ np.uint64(len(shingles))).astype(np.int64))
+
+
+def described(docs: DataFrame, words: int) -> DataFrame:
+    """Per row of (``_key``, ``_text``): the key, ``n`` shingles and the set's digest ``id``.
+
+    The first row of a digest in a batch also has the set's sketches, the share
+    of its shingles that recur in the batch (``typical``), and the batch's first
+    row lists the recurring shingles themselves.
+    """
+    kind = docs.schema["_key"].dataType.simpleString()
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: set[int] = set()
         for batch in batches:
-            rows = []
-            for value in batch["_text"]:
-                found = shingle_set(value, words)
-                digest = int((mixed(found * _ODD[2]).sum() ^ np.uint64(len(found))).astype(np.int64))
-                new = digest not in seen and len(found) > 0
-                seen.add(digest)
-                rows.append((len(found), digest, found.view(np.int64) if new else None, sketches(found) if new else None))
-            yield pd.DataFrame(rows, columns=["n", "id", "shingles", "sketches"]).assign(_key=batch["_key"])
+            found = [shingle_set(t, words) for t in batch["_text"]]
+            ids = [digest(f) for f in found]
+            first = {name: i for i, name in reversed(list(enumerate(ids))) if len(found[i])}
+            values, times = np.unique(np.concatenate([*(found[i] for i in first.values()), np.zeros(0, np.uint64)]), return_counts=True)
+            common = values[times > 2]
+            out = pd.DataFrame({"_key": batch["_key"], "n": [len(f) for f in found], "id": ids})
+            new = [first.get(name) == i for i, name in enumerate(ids)]
+            out["sketches"] = [sketches(f) if is_new else None for f, is_new in zip(found, new)]
+            out["typical"] = [float(_among(f, common).mean()) if is_new else 0.0 for f, is_new in zip(found, new)]
+            out["recurring"] = [common.view(np.int64)] + [None] * (len(out) - 1) if len(out) else []
+            yield out
+
+    return docs.mapInPandas(read, f"_key {kind}, n long, id long, sketches array<long>, typical double, recurring array<long>")
+
+
+def _among(values: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Which values are in a sorted table."""
+    if not len(table):
+        return np.zeros(len(values), bool)
+    return table[np.minimum(np.searchsorted(table, values), len(table) - 1)] == values
+
+
+def sets_of(docs: DataFrame, firsts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """``id`` and ``shingles`` of the digests in ``nodes``, read again from one document of each."""
+    @F.pandas_udf("array<long>")
+    def read(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: shingle_set(t, words).view(np.int64))
+
+    keys = saved(firsts.join(small_side(nodes), "id", "left_semi").select("id", F.col("least_key").alias("_key")), "jaccard-keys")
+    return saved(docs.join(small_side(keys), "_key").select("id", read("_text").alias("shingles")).dropDuplicates(["id"]), "jaccard-sets")
 
-    return docs.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.col(text).alias("_text")).mapInPandas(
-        read, f"n long, id long, shingles array<long>, sketches array<long>, _key {kind}")
+
+def nodes_of(pairs: DataFrame) -> DataFrame:
+    return saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "jaccard-nodes")
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of digests whose sets reach the similarity."""
-    nodes = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "jaccard-nodes")
-    used = saved(sets.join(small_side(nodes), "id", "left_semi").select("id", "shingles").dropDuplicates(["id"]), "jaccard-sets")
-    left, right = (used.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
+    left, right = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
     both = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.join(left, "a").join(right, "b")
             .where(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b"))
 
 
-def frequent_shingles(sets: DataFrame, most: int) -> np.ndarray:
-    """Up to ``most`` shingles that occur in several sets of one batch, the most frequent first to be chosen.
+def frequent_shingles(table: DataFrame, most: int) -> np.ndarray:
+    """Up to ``most`` shingles, those that recur in the most batches.
 
     They only come last in the order of shingles, so a missed one costs time, not results.
     """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            values, times = np.unique(np.concatenate([*batch["shingles"], np.zeros(0, np.int64)]), return_counts=True)
-            yield pd.DataFrame({"shingle": values[times > 2], "times": times[times > 2]}).astype("int64")
-
-    rows = (sets.select("shingles").mapInPandas(count, "shingle long, times long").groupBy("shingle")
-            .agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "shingle").limit(most).select("shingle").toPandas())
-    return np.sort(rows["shingle"].to_numpy(np.int64))
+    rows = (table.select(F.explode("recurring").alias("shingle")).groupBy("shingle").count()
+            .orderBy(F.desc("count"), "shingle").limit(most).select("shingle").toPandas())
+    return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
 def first_ones(n: np.ndarray | int, percent: int, shared: np.ndarray | int) -> np.ndarray | int:
@@ -143,29 +170,33 @@ def dividing_size(counts: dict[int, int], percent: int, scan_cost: float = 4.0,
     return int(np.argmin(pairs + after))
 
 
-def postings(sets: DataFrame, percent: int, limit: int, frequent: np.ndarray) -> DataFrame:
+def postings(docs: DataFrame, words: int, percent: int, limit: int, frequent: np.ndarray) -> DataFrame:
     """(entry, id, n, need): pairs of first shingles of small sets, single first shingles of large ones."""
+    def entries(found: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        n, late = len(found), _among(found, frequent)
+        ordered = np.concatenate([found[~late], found[late]])
+        if n <= limit:
+            first = np.sort(ordered[:first_ones(n, percent, 2)])
+            a, b = np.triu_indices(len(first), 1)
+            yield 1, mixed(first[a] * _ODD[3] + first[b])
+        if 100 * n >= percent * limit:
+            yield to_share(n), ordered[:first_ones(n, percent, to_share(n))]
+
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()
         for batch in batches:
             for k in range(0, len(batch), 500):
-                part, out = batch.iloc[k:k + 500], []
-                for name, n, found in zip(part["id"], part["n"], part["shingles"]):
-                    late = np.isin(found, frequent, assume_unique=True)
-                    ordered = np.concatenate([found[~late], found[late]]).view(np.uint64)
-                    if n <= limit:
-                        first = np.sort(ordered[:first_ones(n, percent, 2)])
-                        a, b = np.triu_indices(len(first), 1)
-                        out.append((name, n, 1, mixed(first[a] * _ODD[3] + first[b])))
-                    if 100 * n >= percent * limit:
-                        out.append((name, n, to_share(n), ordered[:first_ones(n, percent, to_share(n))]))
+                out = []
+                for found in (shingle_set(t, words) for t in batch["_text"].iloc[k:k + 500]):
+                    if len(found) > 3 and (name := digest(found)) not in seen:
+                        seen.add(name)
+                        out += [(name, len(found), need, keys) for need, keys in entries(found)]
                 if out:
-                    sizes = [len(entries) for *_, entries in out]
-                    yield pd.DataFrame({"entry": np.concatenate([e for *_, e in out]).view(np.int64),
-                                        "id": np.repeat([o[0] for o in out], sizes), "n": np.repeat([o[1] for o in out], sizes),
-                                        "need": np.repeat([o[2] for o in out], sizes)})
+                    sizes = [len(keys) for *_, keys in out]
+                    yield pd.DataFrame({"entry": np.concatenate([keys for *_, keys in out]).view(np.int64),
+                                        **{c: np.repeat([o[i] for o in out], sizes) for i, c in enumerate(("id", "n", "need"))}})
 
-    return (sets.where(F.col("n") > 3).select("id", "n", "shingles")
-            .mapInPandas(write, "entry long, id long, n int, need int"))
+    return docs.select("_text").mapInPandas(write, "entry long, id long, n int, need int")
 
 
 def several(table: DataFrame, column: str) -> DataFrame:
@@ -175,6 +206,70 @@ def several(table: DataFrame, column: str) -> DataFrame:
             .where("_low < _high").drop("_low", "_high"))
 
 
+def links_in_long_lists(entries: DataFrame, sets_for: Callable[[DataFrame], DataFrame], percent: int,
+                        rows_per_block: int = 2_000) -> DataFrame:
+    """Links (a, b) between sets of different parts that meet in long lists.
+
+    Sets connected by such lists form a cluster. Those outside its largest part
+    are compared with all of its sets, block against block. A task joins parts as
+    it finds links, and returns only the links that joined some.
+    """
+    members = saved(entries.select("id", "part").distinct(), "jaccard-members")
+    leads = entries.groupBy("entry").agg(F.min("id").alias("b"))
+    edges = entries.join(leads, "entry").select(F.col("id").alias("a"), "b").where("a <> b").distinct()
+    clusters = connected_components(edges).withColumnRenamed("node", "id")
+    placed = saved(members.join(clusters, "id", "left").select("id", "part", F.coalesce("component", "id").alias("cluster")), "jaccard-clusters")
+    parts = placed.groupBy("cluster", "part").count()
+    mains = saved(parts.groupBy("cluster").agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.sum("count").alias("rows"),
+                                               F.max("count").alias("most")).where("rows > most"), "jaccard-mains")
+    blocks = {side: F.ceil(F.col(rows) / rows_per_block).cast("int") for side, rows in (("asked", "others"), ("found", "rows"))}
+    rows = (placed.join(mains.withColumn("others", F.col("rows") - F.col("most")), "cluster")
+            .join(sets_for(saved(placed.select("id"), "jaccard-nodes")), "id"))
+
+    def dealt(table: DataFrame, own: str, other: str) -> DataFrame:
+        return (table.withColumn(own, F.pmod(F.xxhash64("id"), blocks[own]).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), blocks[other] - 1)))
+                .select(*(F.col(c).alias(c) for c in ("cluster", "asked", "found", "id", "part", "shingles"))))
+
+    def compare(asked: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        links, above = [], {}
+
+        def root(part: int) -> int:
+            while above.get(part, part) != part:
+                part = above[part]
+            return part
+
+        if len(asked) and len(found):
+            sizes = found["shingles"].map(len).to_numpy()
+            shingles, owner = np.concatenate(found["shingles"].to_list()), np.repeat(np.arange(len(found)), sizes)
+            order = np.argsort(shingles, kind="stable")
+            shingles, owner = shingles[order], owner[order]
+            ids, parts_found = found["id"].to_numpy(), found["part"].to_numpy()
+            for name, part, own in zip(asked["id"], asked["part"], asked["shingles"]):
+                low, high = np.searchsorted(shingles, own), np.searchsorted(shingles, own, "right")
+                places = np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange((high - low).sum())
+                both = np.bincount(owner[places], minlength=len(found))
+                for i in np.flatnonzero((100 * both >= percent * (len(own) + sizes - both)) & (parts_found != part)):
+                    x, y = root(part), root(parts_found[i])
+                    if x != y:
+                        above[x] = y
+                        links.append((name, ids[i]))
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    keys = ("cluster", "asked", "found")
+    return (dealt(rows.where("part <> main"), "asked", "found").groupBy(*keys)
+            .cogroup(dealt(rows, "found", "asked").groupBy(*keys)).applyInPandas(compare, "a long, b long"))
+
+
+def pairs_in_short_lists(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets of different parts that share as many entries as similar sets must."""
+    one, other = (entries.select("entry", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "need", "part"))) for side in "ab")
+    return (one.join(other, "entry").where("part_a < part_b")
+            .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+            .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"), F.least("need_a", "need_b").alias("need"))
+            .count().where("count >= need").select("a", "b").distinct())
+
+
 def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80,
                   most_frequent: int = 500_000) -> DataFrame:
     """Every document with its number of shingles and its group: the smallest key reachable over similar documents.
@@ -183,36 +278,35 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", word
     Documents without words are linked with nothing; so are rows without a key,
     which are left out. Repeated rows give repeated results.
     """
-    table = saved(shingled(docs, key, text, words), "jaccard-documents")
-    sets = table.where(F.col("shingles").isNotNull())
+    docs = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.col(text).alias("_text"))
+    table = saved(described(docs, words), "jaccard-documents")
+    classes = saved(table.where("n > 0").groupBy("id").agg(F.min("_key").alias("least_key"), F.count("*").alias("rows")), "jaccard-classes")
+
+    def sets_for(nodes: DataFrame) -> DataFrame:
+        return sets_of(docs, classes, nodes, words)
 
-    keyed = saved(sets.select("id", F.explode("sketches").alias("sketch")).distinct(), "jaccard-sketches")
-    leads = saved(keyed.groupBy("sketch").agg(F.min("id").alias("lead"), F.count("*").alias("members"))
+    keyed = saved(table.where("n > 3").select("id", "typical", F.explode("sketches").alias("sketch"))
+                  .groupBy("id", "sketch").agg(F.max("typical").alias("typical")), "jaccard-sketches")
+    leads = saved(keyed.groupBy("sketch").agg(F.max(F.struct("typical", "id")).alias("lead"), F.count("*").alias("members"))
                   .where("members > 1"), "jaccard-leads")
-    near = (look_up(keyed, leads, "sketch", "lead", "members", keyed.count()).where("id > lead")
-            .select(F.col("id").alias("a"), F.col("lead").alias("b")).distinct())
-    links = saved(similar(saved(near, "jaccard-near"), sets, percent), "jaccard-links")
+    near = (look_up(keyed.drop("typical"), leads, "sketch", "lead", "members", keyed.count()).where("id <> lead.id")
+            .groupBy(F.col("id").alias("a")).agg(F.max("lead").alias("lead")).select("a", F.col("lead.id").alias("b")))
+    near = saved(near, "jaccard-near")
+    links = saved(similar(near, sets_for(nodes_of(near)), percent), "jaccard-links")
     groups = saved(connected_components(links, rounds=2), "jaccard-groups")
 
-    sizes = {r["n"]: r["count"] for r in sets.where("n <= 200").groupBy("n").count().collect()}
-    entries = postings(sets, percent, dividing_size(sizes, percent), frequent_shingles(sets, most_frequent))
+    sizes = {r["n"]: r["count"] for r in table.where("n <= 200 AND sketches IS NOT NULL").groupBy("n").count().collect()}
+    entries = postings(docs, words, percent, dividing_size(sizes, percent), frequent_shingles(table, most_frequent)).distinct()
     shared = several(entries, "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
-    open_entries = saved(several(shared.withColumn("part", F.coalesce("component", "id")).drop("component"), "part"),
-                         "jaccard-entries").distinct()
-    one, other = (open_entries.select("entry", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "need", "part")))
-                  for side in "ab")
-    pairs = (one.join(other, "entry").where("part_a < part_b")
-             .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-             .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"), F.least("need_a", "need_b").alias("need"))
-             .count().where("count >= need").select("a", "b").distinct())
-    more = similar(saved(pairs, "jaccard-pairs"), sets, percent)
-
-    groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
-    classes = table.where("n > 0").groupBy("id").agg(F.min("_key").alias("least_key"), F.count("*").alias("rows"))
-    placed = saved(classes.join(groups, classes["id"] == groups["node"], "left")
-                   .select("id", "least_key", "rows", F.coalesce("component", "id").alias("component")), "jaccard-classes")
-    grouped = placed.join(groups.select("component").distinct(), "component", "left_semi")
-    leasts = grouped.groupBy("component").agg(F.min("least_key").alias("group_key"))
+    shared = several(shared.withColumn("part", F.coalesce("component", "id")).drop("component"), "part")
+    shared = saved(shared.withColumn("long", F.count("*").over(Window.partitionBy("entry")) > LONG_LIST), "jaccard-entries")
+    pairs = saved(pairs_in_short_lists(shared.where("NOT long"), percent), "jaccard-pairs")
+    more = similar(pairs, sets_for(nodes_of(pairs)), percent).union(links_in_long_lists(shared.where("long"), sets_for, percent))
+
+    groups = saved(connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)), "jaccard-groups")
+    placed = classes.join(groups, classes["id"] == groups["node"], "left").withColumn("component", F.coalesce("component", "id"))
+    leasts = (placed.join(groups.select("component").distinct(), "component", "left_semi")
+              .groupBy("component").agg(F.min("least_key").alias("group_key")))
     keys = saved(placed.join(leasts, "component", "left")
                  .select("id", "rows", F.coalesce("group_key", "least_key").alias("component_id")), "jaccard-keys")
     found = look_up(table.select("_key", "n", "id"), keys, "id", "component_id", "rows", table.count())
