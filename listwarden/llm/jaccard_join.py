@@ -39,6 +39,7 @@ _ODD = _RNG.integers(0, 2 ** 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64
 _POWERS = np.cumprod(np.full(4096, _ODD[0]))
 SKETCHES = 6
 LONG_LIST = 64
+BATCH = 2_000
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -94,7 +95,7 @@ def described(docs: DataFrame, words: int) -> DataFrame:
     kind = docs.schema["_key"].dataType.simpleString()
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (b[k:k + BATCH].reset_index(drop=True) for b in batches for k in range(0, len(b), BATCH)):
             found = [shingle_set(t, words) for t in batch["_text"]]
             ids = [digest(f) for f in found]
             first = {name: i for i, name in reversed(list(enumerate(ids))) if len(found[i])}
