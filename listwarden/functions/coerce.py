@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from .text import py_strip
 
 
-# A JSON array whose elements are all JSON strings.
-_JSON_STR = r'"(?:[^"\\]|\\.)*"'
-_STRING_ARRAY = r"^\[\s*(?:" + _JSON_STR + r"\s*(?:,\s*" + _JSON_STR + r"\s*)*)?\]$"
+# A JSON array whose elements are all JSON strings. Possessive repeats neither
+# backtrack nor recurse, so values of any length can be checked.
+_JSON_STR = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_STRING_ARRAY = r"^\[\s*+(?:" + _JSON_STR + r"\s*+(?:,\s*+" + _JSON_STR + r"\s*+)*+)?+\]$"
 
 
 def to_count(c: Column) -> Column:

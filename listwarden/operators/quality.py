@@ -153,8 +153,10 @@ def quality_gate(staged: DataFrame, check_date: str = DEFAULT_CHECK_DATE) -> Dat
     issues = (quality_issues(staged, check_date)
               .groupBy("run_id", "fuente")
               .agg(F.count(F.lit(1)).cast("int").alias("n_issues"),
-                   F.count_if(F.col("level") == ERROR).cast("int").alias("n_errors")))
-    return (counts.join(issues, ["run_id", "fuente"], "left")
+                   F.count_if(F.col("level") == ERROR).cast("int").alias("n_errors"))
+              .withColumnsRenamed({"run_id": "_run", "fuente": "_source"}))
+    same = F.col("run_id").eqNullSafe(F.col("_run")) & F.col("fuente").eqNullSafe(F.col("_source"))
+    return (counts.join(issues, same, "left")
                   .select("run_id", "fuente", "n_rows",
                           F.coalesce(F.col("n_issues"), F.lit(0)).alias("n_issues"),
                           F.coalesce(F.col("n_errors"), F.lit(0)).alias("n_errors"),

@@ -35,7 +35,12 @@ def test_negatives_are_unique_and_not_listed(master):
     keys = neg.select(L.person_key(F.col("tipo_sujeto"), F.col("nombres"), F.col("apellidos")).alias("k"))
     assert keys.distinct().count() == 500
     share = neg.filter(F.col("tipo_sujeto") == L.NATURAL).count() / 500
-    assert 0.7 < share < 0.95
+    assert share == 0.85
+
+
+def test_too_few_listed_names_for_the_negatives_is_an_error(master):
+    with pytest.raises(ValueError):
+        L.negatives(master.limit(1), 5000)
 
 
 def test_typo_changes_at_most_one_edit(spark):
