@@ -40,7 +40,7 @@ def small_side(df: DataFrame, limit: int = RUN_BROADCAST_LIMIT) -> DataFrame:
 
 
 def run_order(staged: DataFrame, reports: DataFrame) -> DataFrame:
-    """One row per staged run: run_id, started_at (timestamp) and run_rank 1.. in time order.
+    """One row per staged run: run_id, started_at and run_rank 1.. in time order, runs without a readable start first.
 
     The rank is a window over the runs table (one row per run, a handful of
     bytes each); it is the only global ordering in the merge.
@@ -48,7 +48,7 @@ def run_order(staged: DataFrame, reports: DataFrame) -> DataFrame:
     runs = staged.select("run_id").distinct()
     times = reports.select("run_id", parse_utc_timestamp(F.col("started_at")).alias("started_at"))
     joined = runs.join(times, "run_id", "left")
-    w = Window.orderBy(F.col("started_at").asc_nulls_last(), F.col("run_id"))
+    w = Window.orderBy(F.col("started_at").asc_nulls_first(), F.col("run_id"))
     return joined.withColumn("run_rank", F.row_number().over(w))
 
 

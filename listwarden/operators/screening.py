@@ -6,8 +6,7 @@ A party is screened in two steps:
    score 1.0; among several list records the smallest ``id_registro`` wins.
 2. **Blocked fuzzy name and alias.** Parties without a document hit are paired
    with list records whose primary name key shares the first three characters
-   (the block). Each block keeps its first ``cap`` records by ``id_registro``.
-   Each candidate offers its primary name and each non-blank alias; the best
+   (the block). Each candidate offers its primary name and each non-blank alias; the best
    score wins, ties going to the smaller ``id_registro``, then primary before
    alias, then the earlier alias.
 
@@ -44,7 +43,7 @@ from ..functions.text import display_name, fold_accents, match_key, py_strip
 from ..schemas import PARTY_COLUMNS
 from ..sources.tables import first_per_key, latest_per_key, ROW_ORDER
 
-DEFAULT_CAP = 5000
+LARGE_BLOCK = 5000
 DEFAULT_LOW = 0.50
 DEFAULT_HIGH = 0.65
 EXACT_NAME = 0.9999
@@ -153,19 +152,34 @@ def name_variants(lk: DataFrame, fold: bool = False) -> DataFrame:
                    .select("id_registro", "pos", "is_alias", "name_key", "raw"))
 
 
+def join_spread(rows: DataFrame, table: DataFrame, key: str, spread_by: str, rows_per_task: int = 100_000) -> DataFrame:
+    """Inner join of ``rows`` to ``table`` (one row per ``key``), with the rows of frequent keys dealt over tasks.
+
+    Keys with more than ``rows_per_task`` rows are counted first. They are fewer
+    than the number of such task loads, so their table is broadcast. Their rows
+    get a part number by a hash of ``spread_by``, and ``table`` a copy per part.
+    """
+    sizes = rows.groupBy(key).count().filter(F.col("count") > rows_per_task)
+    parts = F.broadcast(sizes.select(key, F.ceil(F.col("count") / F.lit(rows_per_task)).cast("int").alias("_parts")))
+    n = F.coalesce(F.col("_parts"), F.lit(1))
+    dealt = rows.join(parts, key, "left").withColumn("_part", F.pmod(F.xxhash64(spread_by), n).cast("int"))
+    copied = table.join(parts, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), n - 1)))
+    return dealt.drop("_parts").join(copied.drop("_parts"), [key, "_part"]).drop("_part")
+
+
 def document_hits(pk: DataFrame, lk: DataFrame) -> DataFrame:
     """Per party with a non-empty document key equal to a list record's: smallest id_registro wins.
 
     The list is first reduced to one row per document key (partial aggregation),
-    so the join is many-to-one; a document shared by many parties (the
-    placeholder ``0``) is a skewed key that adaptive execution splits.
+    so the join is many-to-one; the parties of a document that very many share
+    (the placeholder ``0``) are spread over tasks.
     """
     by_doc = (lk.filter(F.col("doc_norm") != "")
                 .groupBy("doc_norm")
                 .agg(F.min(F.struct("id_registro", "fuente", "nombre_lista")).alias("w"))
                 .select("doc_norm", "w.id_registro", "w.fuente", "w.nombre_lista"))
-    return (pk.filter(F.col("doc_norm") != "").select("id_tercero", "doc_norm")
-              .join(by_doc, "doc_norm")
+    with_doc = pk.filter(F.col("doc_norm") != "").select("id_tercero", "doc_norm")
+    return (join_spread(with_doc, by_doc, "doc_norm", "id_tercero")
               .select("id_tercero", "id_registro", "fuente", "nombre_lista",
                       F.lit(1.0).alias("score")))
 
@@ -179,16 +193,18 @@ def record_blocks(lk: DataFrame, variants: DataFrame | None = None) -> DataFrame
                     .distinct())
 
 
-def cap_blocks(blocks: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
-    """Keep the first ``cap`` records of each block by id_registro (partial top-k before the shuffle)."""
+def cap_blocks(blocks: DataFrame, cap: int | None = None) -> DataFrame:
+    """All records of each block, or its first ``cap`` by id_registro where a caller asks for a limit."""
+    if cap is None:
+        return blocks
     w = Window.partitionBy("block").orderBy("id_registro")
     return (blocks.withColumn("_rank", F.row_number().over(w))
                   .filter(F.col("_rank") <= cap).drop("_rank"))
 
 
 def capped_block_report(blocks: DataFrame, parties_by_block: DataFrame,
-                        cap: int = DEFAULT_CAP) -> DataFrame:
-    """Blocks whose list side exceeds the cap: records, records left out, and parties affected."""
+                        cap: int = LARGE_BLOCK) -> DataFrame:
+    """Blocks with over ``cap`` list records: all records, those that a screen capped there would miss, and parties."""
     sizes = blocks.groupBy("block").agg(F.count(F.lit(1)).alias("n_records"))
     party_n = parties_by_block.groupBy("block").agg(F.countDistinct("id_tercero").alias("n_parties"))
     return (sizes.filter(F.col("n_records") > cap)
@@ -208,7 +224,7 @@ TILE_KEYS = ["block", "_ps", "_ls"]
 
 
 def salted_units(parties_b: DataFrame, list_b: DataFrame, pairs_per_task: int = PAIRS_PER_TASK,
-                 party_col: str = "id_tercero") -> tuple[DataFrame, DataFrame]:
+                 party_col: str = "id_tercero", few_blocks: bool = True) -> tuple[DataFrame, DataFrame]:
     """Both sides of the block join cut into tiles, partitioned on (block, _ps, _ls).
 
     ``parties_b`` and ``list_b`` both carry ``block``. A block is cut into a grid
@@ -219,8 +235,9 @@ def salted_units(parties_b: DataFrame, list_b: DataFrame, pairs_per_task: int =
     party salt. Each (party salt, list salt) tile then yields about
     ``pairs_per_task`` pairs however skewed the block is, every pair falls in
     exactly one tile, and copies grow with the square root of a block's pairs
-    rather than with its list size squared. The per-block count table is
-    bounded by the key alphabet (37^3 rows) and is broadcast.
+    rather than with its list size squared. With prefix blocks the count table is
+    bounded by the key alphabet (37^3 rows) and is broadcast; without
+    ``few_blocks`` its measured size decides how it is joined.
 
     Both sides are hash-repartitioned on the tile into an explicit count: the
     session's shuffle partitions, and at least four per core so that tiles that
@@ -235,9 +252,10 @@ def salted_units(parties_b: DataFrame, list_b: DataFrame, pairs_per_task: int =
     side = float(max(1, int(math.sqrt(pairs_per_task))))
     p_n = parties_b.groupBy("block").agg(F.count(F.lit(1)).alias("_p"))
     l_n = list_b.groupBy("block").agg(F.count(F.lit(1)).alias("_l"))
-    grid = F.broadcast(p_n.join(l_n, "block").select(
+    grid = p_n.join(l_n, "block").select(
         "block", F.ceil(F.col("_p") / F.lit(side)).cast("int").alias("_np"),
-        F.ceil(F.col("_l") / F.lit(side)).cast("int").alias("_nl")))
+        F.ceil(F.col("_l") / F.lit(side)).cast("int").alias("_nl"))
+    grid = F.broadcast(grid) if few_blocks else grid
     p = (parties_b.join(grid, "block")
                   .withColumn("_ps", F.pmod(F.xxhash64(party_col), F.col("_np")).cast("int"))
                   .withColumn("_ls", F.explode(F.sequence(F.lit(0), F.col("_nl") - 1)))
@@ -259,10 +277,10 @@ def salted_pairs(parties_b: DataFrame, list_b: DataFrame, pairs_per_task: int =
     return p.join(lst, TILE_KEYS).drop("_ps", "_ls")
 
 
-def block_candidates(pk: DataFrame, lk: DataFrame, doc_hits: DataFrame, cap: int = DEFAULT_CAP,
+def block_candidates(pk: DataFrame, lk: DataFrame, doc_hits: DataFrame, cap: int | None = None,
                      block_on_aliases: bool = False, fold: bool = False,
                      pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
-    """(id_tercero, id_registro, block) for every party without a document hit and its capped block."""
+    """(id_tercero, id_registro, block) for every party without a document hit and its block."""
     variants = name_variants(lk, fold) if block_on_aliases else None
     capped = cap_blocks(record_blocks(lk, variants), cap)
     parties_b = unmatched_parties(pk, doc_hits).select("id_tercero", "block")
@@ -270,11 +288,11 @@ def block_candidates(pk: DataFrame, lk: DataFrame, doc_hits: DataFrame, cap: int
 
 
 def scored_variants(pk: DataFrame, lk: DataFrame, doc_hits: DataFrame, scorer: Scorer = LEVENSHTEIN,
-                    cap: int = DEFAULT_CAP, block_on_aliases: bool = False, fold: bool = False,
+                    cap: int | None = None, block_on_aliases: bool = False, fold: bool = False,
                     pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """Score of every (party, candidate record, variant) pair.
 
-    Variants are expanded on the (capped) list side before the join, and any
+    Variants are expanded on the list side before the join, and any
     per-name feature is computed there once per name, never per pair.
     """
     variants = name_variants(lk, fold)
@@ -303,7 +321,7 @@ def best_per_party(scores: DataFrame) -> DataFrame:
                           "w.is_alias", F.col("w.raw").alias("nombre_lista")))
 
 
-def block_name_keys(lk: DataFrame, cap: int = DEFAULT_CAP, block_on_aliases: bool = False,
+def block_name_keys(lk: DataFrame, cap: int | None = None, block_on_aliases: bool = False,
                     fold: bool = False) -> DataFrame:
     """Distinct matchable names per block, each with the variant that represents it.
 
@@ -396,7 +414,7 @@ def _unit_winners(similarity: Callable[[list[str], list[str]], np.ndarray]):
 
 
 def matrix_key_winners(party_names: DataFrame, list_names: DataFrame, scorer: Scorer,
-                       pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+                       pairs_per_task: int = PAIRS_PER_TASK, few_blocks: bool = True) -> DataFrame:
     """Winner per party name key for a matrix scorer, tile by tile, without materialising pairs.
 
     The tiles of ``salted_units`` are co-grouped; each tile scores its party
@@ -406,7 +424,7 @@ def matrix_key_winners(party_names: DataFrame, list_names: DataFrame, scorer: Sc
     (highest score, then smaller id_registro, then position), one small row per
     tile. Columns as ``_WINNER_SCHEMA``.
     """
-    p, v = salted_units(party_names, list_names, pairs_per_task, party_col="nombre_full")
+    p, v = salted_units(party_names, list_names, pairs_per_task, "nombre_full", few_blocks)
     per_tile = (p.groupBy(*TILE_KEYS).cogroup(v.groupBy(*TILE_KEYS))
                  .applyInPandas(_unit_winners(scorer.matrix), _WINNER_SCHEMA))
     return (per_tile.groupBy("nombre_full").agg(F.min(_winner_struct(F.col("score"))).alias("w"))
@@ -463,15 +481,16 @@ def phonetic_key_winners(party_names: DataFrame, list_names: DataFrame) -> DataF
 
 
 def fuzzy_key_winners(pk: DataFrame, lk: DataFrame, doc_hits: DataFrame, scorers: list[Scorer],
-                      cap: int = DEFAULT_CAP, block_on_aliases: bool = False, fold: bool = False,
+                      cap: int | None = None, block_on_aliases: bool = False, fold: bool = False,
                       pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """Best candidate per party name key and matcher: columns nombre_full, then ``w_<name>`` structs.
 
     A party's fuzzy winner depends only on its name key (the key fixes its block
     and the block fixes the candidates), so scoring runs on distinct name keys on
-    both sides, and parties that share a name share the result. Matrix scorers
-    (Levenshtein, Jaro-Winkler) score whole block units in a task, all of them in
-    one pass over the same tiles when more than one is asked for; the phonetic
+    both sides, and parties that share a name share the result. For the matrix
+    scorers (Levenshtein, Jaro-Winkler) only equal names score 1, so a join finds
+    those; the rest is scored by whole block units in a task, in one pass over the
+    same tiles when more than one scorer is asked for; the phonetic
     matcher needs only an equi-join; any other matcher scores the salted pairs
     and keeps the best.
     """
@@ -479,14 +498,23 @@ def fuzzy_key_winners(pk: DataFrame, lk: DataFrame, doc_hits: DataFrame, scorers
     list_names = block_name_keys(lk, cap, block_on_aliases, fold)
     tables = []
     matrix = [s for s in scorers if s.matrix is not None]
+    equal = party_names.join(list_names.withColumnRenamed("name_key", "nombre_full"), ["block", "nombre_full"])
+    unequal = party_names.join(list_names.select("block", F.col("name_key").alias("nombre_full")),
+                               ["block", "nombre_full"], "left_anti")
+
+    def with_equal(won: DataFrame, found: list[Scorer]) -> DataFrame:
+        return won.unionByName(equal.select("nombre_full", *[_winner_struct(F.lit(1.0)).alias(f"w_{s.name}") for s in found]))
+
     if len(matrix) > 1:
-        tables.append(matrix_key_winners_by_model(party_names, list_names, matrix, pairs_per_task))
+        tables.append(with_equal(matrix_key_winners_by_model(unequal, list_names, matrix, pairs_per_task), matrix))
     for s in scorers:
         if s.matrix is not None:
             if len(matrix) > 1:
                 continue
-            won = matrix_key_winners(party_names, list_names, s, pairs_per_task)
-        elif s is PHONETIC:
+            won = matrix_key_winners(unequal, list_names, s, pairs_per_task)
+            tables.append(with_equal(won.select("nombre_full", _winner_struct(F.col("score")).alias(f"w_{s.name}")), [s]))
+            continue
+        if s is PHONETIC:
             won = phonetic_key_winners(party_names, list_names)
         else:
             pairs = scored_name_keys(party_names, list_names, [s], pairs_per_task)
@@ -518,7 +546,7 @@ def review_flag(doc_hit: Column, score: Column, low: float = DEFAULT_LOW,
     return (~doc_hit) & (score >= low) & (score < high)
 
 
-def screen_winners(pk: DataFrame, lk: DataFrame, scorer: Scorer = LEVENSHTEIN, cap: int = DEFAULT_CAP,
+def screen_winners(pk: DataFrame, lk: DataFrame, scorer: Scorer = LEVENSHTEIN, cap: int | None = None,
                    block_on_aliases: bool = False, fold: bool = False,
                    pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """One row per party: document hit, else best fuzzy candidate, else an empty result.
@@ -528,8 +556,7 @@ def screen_winners(pk: DataFrame, lk: DataFrame, scorer: Scorer = LEVENSHTEIN, c
     """
     hits = document_hits(pk, lk)
     by_key = fuzzy_key_winners(pk, lk, hits, [scorer], cap, block_on_aliases, fold, pairs_per_task)
-    fuzzy = (unmatched_parties(pk, hits).select("id_tercero", "nombre_full")
-             .join(by_key, "nombre_full")
+    fuzzy = (join_spread(unmatched_parties(pk, hits).select("id_tercero", "nombre_full"), by_key, "nombre_full", "id_tercero")
              .select("id_tercero", *_winner_fields(F.col(f"w_{scorer.name}"))))
     winners = (hits.select("id_tercero", "id_registro", "fuente", "score", F.lit(False).alias("is_alias"),
                            F.lit(True).alias("doc_hit"), "nombre_lista")
@@ -570,7 +597,7 @@ def top_report(report: DataFrame, n: int = 20, matches_only: bool = True) -> Dat
 
 
 
-def multi_model_winners(pk: DataFrame, lk: DataFrame, scorers: list[Scorer], cap: int = DEFAULT_CAP,
+def multi_model_winners(pk: DataFrame, lk: DataFrame, scorers: list[Scorer], cap: int | None = None,
                         pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """``screen_winners`` for several matchers at once, with a ``model`` column.
 
@@ -581,10 +608,9 @@ def multi_model_winners(pk: DataFrame, lk: DataFrame, scorers: list[Scorer], cap
     """
     hits = document_hits(pk, lk)
     by_key = fuzzy_key_winners(pk, lk, hits, scorers, cap, pairs_per_task=pairs_per_task)
-    per_model = by_key.select("nombre_full", F.explode(F.array(*[
-        F.struct(F.lit(s.name).alias("model"), F.col(f"w_{s.name}").alias("w")) for s in scorers])).alias("m"))
-    fuzzy = (unmatched_parties(pk, hits).select("id_tercero", "nombre_full")
-             .join(per_model, "nombre_full")
+    fuzzy = (join_spread(unmatched_parties(pk, hits).select("id_tercero", "nombre_full"), by_key, "nombre_full", "id_tercero")
+             .select("id_tercero", F.explode(F.array(*[
+                 F.struct(F.lit(s.name).alias("model"), F.col(f"w_{s.name}").alias("w")) for s in scorers])).alias("m"))
              .select("id_tercero", F.col("m.model").alias("model"), *_winner_fields(F.col("m.w"))))
     models = F.array(*[F.lit(s.name) for s in scorers])
     doc = hits.select("id_tercero", F.explode(models).alias("model"), "id_registro", "fuente", "score",

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ..operators import merge as M
 from ..operators import screening as S
-from ..session import new_work_path
+from ..operators import word_screening as W
+from ..session import materialize, new_work_path
 from ..sources.tables import read_ordered, read_table
 
 
@@ -59,13 +60,13 @@ def match_by_document(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def block_by_prefix(spark: SparkSession, folder: str) -> DataFrame:
-    """Candidate (party, record) pairs of the capped prefix blocks."""
+    """Candidate (party, record) pairs of the prefix blocks."""
     pk, lk = _inputs(spark, folder)
     return S.block_candidates(pk, lk, S.document_hits(pk, lk))
 
 
 def capped_block_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Blocks whose list side exceeds the cap, with records left out and parties affected."""
+    """Blocks with over 5,000 list records: how many a screen capped there would miss, and the parties affected."""
     pk, lk = _inputs(spark, folder)
     parties_b = S.unmatched_parties(pk, S.document_hits(pk, lk))
     return S.capped_block_report(S.record_blocks(lk), parties_b)
@@ -175,3 +176,29 @@ def listing_change_events(spark: SparkSession, folder: str) -> DataFrame:
     a = S.screening_report(S.screen_winners(pk, S.list_keys(S.current_list(before_rows))))
     b = S.screening_report(S.screen_winners(pk, S.list_keys(S.current_list(staged))))
     return S.change_events(a, b)
+
+
+def screen_parties_by_token_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Screening against all records that share any name word with a party, whatever the order of the words."""
+    pk = S.party_keys(read_table(spark, folder, "parties"))
+    return W.screen_by_words(pk, S.list_keys(S.current_list(read_table(spark, folder, "staged_rows"))))
+
+
+def rescreen_new_parties(spark: SparkSession, folder: str, earlier: DataFrame | None = None) -> DataFrame:
+    """The screening report with only the parties loaded or edited since the latest staged run screened again.
+
+    ``earlier`` is the stored report of the previous call. Without one, the parties
+    are first screened against the list before the latest run and that report is
+    stored. The updated report is stored too and read back.
+    """
+    staged, reports = read_table(spark, folder, "staged_rows"), read_table(spark, folder, "run_reports")
+    runs = M.run_order(staged, reports)
+    pk = S.party_keys(read_table(spark, folder, "parties"))
+    if earlier is None:
+        before = S.list_keys(S.current_list(M.staged_up_to_previous_run(staged, runs)))
+        earlier = materialize(W.screen_by_words(pk, before), new_work_path(spark, "screening-report"))
+    last = runs.agg(F.max("started_at").alias("last_start"))
+    changed = (read_table(spark, folder, "party_changes").join(F.broadcast(last), F.col("changed_at") >= F.col("last_start"))
+               .select("id_tercero"))
+    updated = W.rescreen_changed_parties(pk, changed, earlier.drop("rescreened"), S.list_keys(S.current_list(staged)))
+    return materialize(updated, new_work_path(spark, "screening-report"))

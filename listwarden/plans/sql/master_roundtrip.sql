@@ -3,7 +3,7 @@ WITH runs AS (
     SELECT s.run_id, try_cast(replace(regexp_replace(trim(r.started_at), 'Z$', ''), 'T', ' ') AS TIMESTAMP) AS t
     FROM (SELECT DISTINCT run_id FROM staged_rows) s LEFT JOIN run_reports r USING (run_id)
 ), ranked AS (
-    SELECT run_id, t, row_number() OVER (ORDER BY t NULLS LAST, run_id) AS rk FROM runs
+    SELECT run_id, t, row_number() OVER (ORDER BY t NULLS FIRST, run_id) AS rk FROM runs
 ),
 keyed AS (
     SELECT *, id_registro AS k0 FROM staged_rows
