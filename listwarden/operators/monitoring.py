@@ -189,8 +189,8 @@ def alert_source_stale(reports: DataFrame, hours: int = STALE_HOURS) -> DataFram
                   F.date_format(F.col("last"), "yyyy-MM-dd'T'HH:mm:ss'Z'"))
 
 
-def alert_volume_spike(reports: DataFrame, change: float = VOLUME_CHANGE) -> DataFrame:
-    """Sources whose records_out moved by ``change`` or more from the previous eligible run."""
+def volume_changes(reports: DataFrame) -> DataFrame:
+    """Every source's records_out (``curr``) beside that of its previous eligible run (``prev``), and their ratio."""
     s = _sources(reports).withColumn("curr", to_count(F.col("s.records_out")))
     eligible = (F.col("run_status") != "FAILED") & F.col("finished_at").isNotNull() & F.col("curr").isNotNull()
     start_us = F.unix_micros(F.col("started_at"))
@@ -198,10 +198,15 @@ def alert_volume_spike(reports: DataFrame, change: float = VOLUME_CHANGE) -> Dat
     prev = F.max_by(F.when(eligible, F.col("curr")),
                     F.when(eligible, F.struct(F.col("started_at"), F.col("run_id")))).over(w)
     with_prev = s.withColumn("prev", prev).filter(F.col("started_at").isNotNull())
-    ratio = F.abs(F.col("curr") - F.col("prev")) / F.col("prev")
-    spikes = with_prev.filter(F.col("curr").isNotNull() & (F.col("prev") > 0) & (ratio >= change))
+    return (with_prev.filter(F.col("curr").isNotNull() & (F.col("prev") > 0))
+            .withColumn("ratio", F.abs(F.col("curr") - F.col("prev")) / F.col("prev")))
+
+
+def alert_volume_spike(reports: DataFrame, change: float = VOLUME_CHANGE) -> DataFrame:
+    """Sources whose records_out moved by ``change`` or more from the previous eligible run."""
+    spikes = volume_changes(reports).filter(F.col("ratio") >= change)
     return _alert(spikes, F.col("source_key"), "RECORDS_CHANGE_SPIKE", F.lit("WARN"), F.lit(str(change)),
-                  F.round(ratio, 4).cast("string"))
+                  F.round("ratio", 4).cast("string"))
 
 
 def alert_duration_spike(reports: DataFrame, base: float = DURATION_BASE_SECONDS,
@@ -235,6 +240,35 @@ def monitor_alerts(reports: DataFrame) -> DataFrame:
                          "threshold", "value")
 
 
+def alert_notices(reports: DataFrame) -> DataFrame:
+    """Every alert with its message, the source's error texts, and the facts behind it as a JSON object."""
+    facts = reports.select("run_id", F.col("errors").alias("_errors"), _sum_map_values(F.col("durations_sec")).alias("seconds"))
+    volumes = volume_changes(reports).select("run_id", "source_key", "prev", "curr", "ratio")
+    a = monitor_alerts(reports).join(facts, "run_id", "left").join(volumes, ["run_id", "source_key"], "left")
+    kind = F.col("alert_type")
+    failed = kind.isin("SOURCE_EXTRACT_FAILED", "SOURCE_TRANSFORM_FAILED")
+    texts = F.transform(F.try_element_at("_errors", "source_key"), lambda e: e["error"])
+    a = a.withColumn("errors", F.coalesce(F.when(failed, texts), F.array().cast("array<string>")))
+    messages = {
+        "RUN_NOT_CLEAN": ("Pipeline terminó con estado %s", "value"),
+        "SOURCE_EXTRACT_FAILED": ("%s falló en extracción", "source_key"),
+        "SOURCE_TRANSFORM_FAILED": ("%s falló en transform/quality: %s", "source_key", "value"),
+        "ZERO_RECORDS": ("%s produjo 0 registros (records_out/staging_records)", "source_key"),
+        "QUALITY_ERRORS_PRESENT": ("%s tiene errores de calidad: %s", "source_key", "value"),
+        "SOURCE_STALE": ("%s no se actualiza hace más de 2 días (último: %s)", "source_key", "value"),
+        "RECORDS_CHANGE_SPIKE": ("%s cambio abrupto records_out: prev=%d curr=%d (%.1f%%)", "source_key", "prev", "curr",
+                                 F.col("ratio") * 100),
+        "RUN_DURATION_SPIKE": ("Duración total aproximada alta: %.1fs", "seconds"),
+    }
+    message = F.coalesce(*[F.when(kind == name, F.format_string(*parts)) for name, parts in messages.items()])
+    spike = kind == "RECORDS_CHANGE_SPIKE"
+    context = F.to_json(F.struct("threshold", "value", F.when(spike, F.col("prev")).alias("previous"),
+                                 F.when(spike, F.col("curr")).alias("current"),
+                                 F.when(kind == "RUN_DURATION_SPIKE", F.col("seconds")).alias("seconds")))
+    return a.select("alert_id", "run_id", "source_key", "alert_type", "severity", message.alias("message"), "errors",
+                    context.alias("context"))
+
+
 def alert_feed(reports: DataFrame) -> DataFrame:
     """Alerts in time order with a sequence number and the alert count of their run.
 

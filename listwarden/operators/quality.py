@@ -8,7 +8,7 @@ The gate accepts or rejects a whole (run, source): any ERROR rejects it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,15 +17,21 @@ from ..schemas import CANONICAL_COLUMNS
 
 DEFAULT_CHECK_DATE = "2026-07-01"
 ERROR = "ERROR"
+WARN = "WARN"
 
 RULE_NON_EMPTY = "non_empty"
 RULE_REQUIRED_COLUMNS = "required_columns_present"
-RULE_SOURCE_PRESENT = "fuente_present"
+RULE_SOURCE_PRESENT = "fuente_not_null"
 RULE_ALIASES_LIST = "aliases_is_list"
 RULE_NATIONALITY_LIST = "nacionalidad_is_list"
 RULE_DATE_NOT_FUTURE = "fecha_sancion_not_future"
 RULE_ONE_HASH = "hash_unique_by_fuente_origen_id"
 
+# Rules of the issue log and their usual levels. The first four look at tables, not at single rows.
+RULE_LEVELS = {RULE_NON_EMPTY: ERROR, RULE_REQUIRED_COLUMNS: ERROR, RULE_ALIASES_LIST: ERROR,
+               RULE_NATIONALITY_LIST: ERROR, RULE_SOURCE_PRESENT: ERROR, RULE_DATE_NOT_FUTURE: ERROR,
+               RULE_ONE_HASH: WARN}
+
 
 def _blank(c: Column) -> Column:
     return c.isNull() | (py_strip(c) == "")
@@ -168,3 +174,51 @@ def accepted_rows(staged: DataFrame, gate: DataFrame) -> DataFrame:
     """Staged rows of accepted (run, source) pairs only (a semi join on the small gate table)."""
     ok = gate.filter(F.col("accepted")).select("run_id", "fuente")
     return staged.join(ok, ["run_id", "fuente"], "left_semi")
+
+
+def issue_log(staged: DataFrame, levels: dict[str, str] | None = None, check_date: str = DEFAULT_CHECK_DATE) -> DataFrame:
+    """Issues per run, source and rule, for the rules named in ``levels`` (rule name to ERROR or WARN).
+
+    A source is accepted in a run unless a rule of level ERROR fails there. Its
+    rows are counted whole, repeats included; for the hash rule these are the rows
+    of every source key with several hashes.
+    """
+    levels = RULE_LEVELS if levels is None else levels
+    unknown = set(levels) - set(RULE_LEVELS) | set(levels.values()) - {ERROR, WARN}
+    if unknown:
+        raise ValueError(f"unknown rules or levels: {sorted(unknown)}")
+    missing = [c for c in CANONICAL_COLUMNS if c not in staged.columns]
+    row_rules = {
+        RULE_REQUIRED_COLUMNS: F.lit(bool(missing)),
+        RULE_ALIASES_LIST: F.lit(not is_list_column(staged, "aliases")),
+        RULE_NATIONALITY_LIST: F.lit(not is_list_column(staged, "nacionalidad")),
+        RULE_SOURCE_PRESENT: _blank(F.col("fuente")),
+        RULE_DATE_NOT_FUTURE: _future_date(F.col("fecha_sancion"), check_date),
+    }
+    found = [F.struct(F.lit(rule).alias("rule"), F.count_if(bad).alias("n_bad"),
+                      F.min(F.when(bad, F.col("load_seq"))).alias("sample_seq"))
+             for rule, bad in row_rules.items() if rule in levels]
+    issues = (staged.groupBy("run_id", "fuente").agg(F.array(*found).alias("found"))
+              .select("run_id", "fuente", F.inline("found"))) if found else None
+    if RULE_ONE_HASH in levels:
+        keyed = staged.where(~_blank(F.col("origen_id")) & ~_blank(F.col("hash_contenido")))
+        several = (keyed.groupBy("run_id", "fuente", "origen_id")
+                   .agg(F.count("*").alias("n"), F.min("load_seq").alias("seq"),
+                        F.min("hash_contenido").alias("low"), F.max("hash_contenido").alias("high"))
+                   .where("low <> high").groupBy("run_id", "fuente")
+                   .agg(F.sum("n").alias("n_bad"), F.min("seq").alias("sample_seq"))
+                   .select("run_id", "fuente", F.lit(RULE_ONE_HASH).alias("rule"), "n_bad", "sample_seq"))
+        issues = several if issues is None else issues.unionByName(several)
+    if issues is None:
+        raise ValueError("no rule that looks at rows was chosen")
+    level = F.element_at(F.create_map(*[F.lit(x) for pair in levels.items() for x in pair]), F.col("rule"))
+    rejected = F.max(F.col("level") == ERROR).over(Window.partitionBy("run_id", "fuente"))
+    return (issues.where("n_bad > 0").withColumn("level", level)
+            .select("run_id", "fuente", "rule", "level", "n_bad", "sample_seq",
+                    F.format_string("%d rows break %s", "n_bad", "rule").alias("message"), (~rejected).alias("accepted")))
+
+
+def rows_let_in(staged: DataFrame, issues: DataFrame) -> DataFrame:
+    """The rows of every run and source that ``issues`` doesn't reject."""
+    bad = issues.where(~F.col("accepted")).select(F.col("run_id").alias("_run"), F.col("fuente").alias("_source")).distinct()
+    return staged.join(bad, (F.col("run_id") == F.col("_run")) & F.col("fuente").eqNullSafe(F.col("_source")), "left_anti")

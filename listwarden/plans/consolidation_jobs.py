@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import listings as L
 from ..operators import merge as M
 from ..operators import quality as Q
 from ..operators.staging import StagingTable, dedupe_per_run
-from ..session import new_work_path
+from ..session import materialize, new_work_path
 from ..sources.tables import read_table
 from .ingestion_jobs import SNAPSHOT_DAYS
 
@@ -64,6 +65,29 @@ def quality_issues(spark: SparkSession, folder: str, as_of: str = Q.DEFAULT_CHEC
     return Q.quality_issues(_staged(spark, folder), as_of)
 
 
+def quality_issue_log(spark: SparkSession, folder: str, levels: dict[str, str] | None = None,
+                      as_of: str = Q.DEFAULT_CHECK_DATE, root: str | None = None, hard_fail: bool = False) -> DataFrame:
+    """Issues of every staged run and source under the chosen rules; sources let in are staged in ``root``.
+
+    With ``hard_fail`` any issue of level ERROR raises ``ValueError`` before rows are staged.
+    """
+    root = root or new_work_path(spark, "checked")
+    staged = _staged(spark, folder)
+    issues = materialize(Q.issue_log(staged, levels, as_of), f"{root}/issues")
+    worst = issues.where(F.col("level") == Q.ERROR).first() if hard_fail else None
+    if worst:
+        raise ValueError(f"{worst.fuente} in {worst.run_id}: {worst.message}")
+    dedupe_per_run(Q.rows_let_in(staged, issues)).write.parquet(f"{root}/staged")
+    return issues.select("run_id", "fuente", "rule", "level", "n_bad", "sample_seq", "message", "accepted")
+
+
+def listing_periods(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """When each subject was listed by its source; counts of rows that can't be followed go to ``root``."""
+    staged = _staged(spark, folder)
+    L.rows_without_key(staged).write.parquet(f"{root or new_work_path(spark, 'listing-periods')}/left-out")
+    return L.listing_periods(staged, _reports(spark, folder))
+
+
 def stage_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Staged rows per run and record id, the last load winning."""
     kept, _ = M.stage_snapshot(_staged(spark, folder))

@@ -104,11 +104,12 @@ def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evaluate_matchers(spark: SparkSession, folder: str) -> DataFrame:
-    """Levenshtein, Jaro-Winkler and phonetic matchers measured at every sweep threshold."""
+    """Levenshtein, Jaro-Winkler and phonetic matchers at every sweep threshold, best recall, precision and F1 first."""
     pk, lk = _inputs(spark, folder)
     winners = S.multi_model_winners(pk, lk, MODELS)
     return EV.sweep(winners, group=["model"]).select(
-        "model", "threshold", "accuracy", "precision", "recall", "f1", "positives", "predicted_positive")
+        "model", "threshold", "accuracy", "precision", "recall", "f1", "positives", "predicted_positive").orderBy(
+        F.desc("recall"), F.desc("precision"), F.desc("f1"), "model", "threshold")
 
 
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import monitoring as MON
+from ..operators.stored import KeyedTable
+from ..session import new_work_path
 from ..sources.tables import read_table
 
 
@@ -32,16 +34,23 @@ def stage_durations(spark: SparkSession, folder: str) -> DataFrame:
     return MON.stage_durations(_reports(spark, folder))
 
 
-def run_metrics(spark: SparkSession, folder: str, existing: DataFrame | None = None) -> DataFrame:
-    """The per-source metrics table after upserting every report (on run_id, source_key)."""
-    return MON.upsert(existing, MON.run_metrics(_reports(spark, folder)), ["run_id", "source_key"])
+def run_metrics(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The metrics table stored in ``root`` (a new one if not given) after adding every report's sources."""
+    table = KeyedTable(spark, root or new_work_path(spark, "run-metrics"), ["run_id", "source_key"])
+    return table.upsert(MON.run_metrics(_reports(spark, folder)))
+
+
+def alert_notices(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """All alerts with message and context, stored in ``root`` beside the per-source metrics of every run."""
+    root = root or new_work_path(spark, "monitoring")
+    run_metrics(spark, folder, f"{root}/metrics")
+    return KeyedTable(spark, f"{root}/alerts", ["alert_id"]).upsert(MON.alert_notices(_reports(spark, folder)))
 
 
 def run_report_sink(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """One JSON record per run; written as JSON lines when ``path`` is given."""
+    """One JSON record per run, also written as JSON lines to ``path`` (a new work folder if not given)."""
     records = MON.run_report_records(_reports(spark, folder))
-    if path:
-        records.select("json").write.text(path)
+    records.select("json").write.text(path or new_work_path(spark, "run-reports"))
     return records
 
 

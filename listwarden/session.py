@@ -36,13 +36,15 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables.
 
     Taken from ``spark.checkpoint.dir`` (the folder the cluster names for
-    checkpoints). Only when that is unset does it fall back to a folder under the
-    session's warehouse directory, and then registers it as checkpoint folder too.
+    checkpoints). A local session without one uses a folder under its warehouse
+    directory; on a cluster, where that may not be shared, ``ValueError`` is raised.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         base = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         path = base.rstrip("/") + "/_listwarden_work"
         spark.sparkContext.setCheckpointDir(path)
