@@ -297,7 +297,8 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", word
     groups = saved(connected_components(links, rounds=2), "jaccard-groups")
 
     sizes = {r["n"]: r["count"] for r in table.where("n <= 200 AND sketches IS NOT NULL").groupBy("n").count().collect()}
-    entries = postings(docs, words, percent, dividing_size(sizes, percent), frequent_shingles(table, most_frequent)).distinct()
+    entries = postings(docs, words, percent, dividing_size(sizes, percent), frequent_shingles(table, most_frequent))
+    entries = entries.repartition("entry").distinct()  # the windows over entries need this partitioning too
     shared = several(entries, "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
     shared = several(shared.withColumn("part", F.coalesce("component", "id")).drop("component"), "part")
     shared = saved(shared.withColumn("long", F.count("*").over(Window.partitionBy("entry")) > LONG_LIST), "jaccard-entries")
