@@ -3,7 +3,9 @@
 Texts become templates: numbers, capitalised words and units of measure turn into
 typed placeholders. Windows of template words are joined by hash between items and
 documents. An item counts as leaked when a document holds most of its windows and
-each of its original values meets one and the same value there.
+each of its original values meets one and the same value there. Both are checked for
+each place where the item may stand, so that similar sentences and further variants
+of the item in the same document don't blur an exact copy.
 """
 
 from __future__ import annotations
@@ -41,21 +43,50 @@ def windows(words: str, size: int, *more: str) -> Column:
     return F.when(F.size(words) >= size, F.transform(F.sequence(F.lit(1), F.size(words) - size + 1), at))
 
 
+def placed(matches: DataFrame) -> DataFrame:
+    """For each place where an item may stand in a document, every window of the item with its nearest match.
+
+    A place is the distance (``shift``) between a window's positions in document
+    and item. Words added or left out move the rest of a copy, so matches up to
+    the item's length (``reach``) away belong to the place too.
+    """
+    zone = F.floor(F.col("shift") / F.col("reach"))
+    places = matches.select("doc", "item", F.col("shift").alias("place"), zone.alias("zone")).distinct()
+    around = matches.withColumn("zone", F.explode(F.array(zone - 1, zone, zone + 1))).join(places, ["doc", "item", "zone"])
+    away = F.abs(F.col("shift") - F.col("place"))
+    return (around.where(away <= F.col("reach")).groupBy("doc", "item", "place", "at", "hash")
+            .agg(F.min(F.struct(away.alias("away"), "shift", "slots")).alias("nearest"))
+            .select("doc", "item", "place", "hash", "nearest.slots"))
+
+
+def shares(matches: DataFrame, totals: DataFrame, *by: str) -> DataFrame:
+    """``covered`` and ``consistent`` of the matches of each document and item, and of each value of ``by``."""
+    keys = ["doc", "item", *by]
+    covered = (matches.groupBy(keys).agg(F.size(F.collect_set("hash")).alias("found")).join(totals, "item")
+               .select(*keys, (F.col("found") / F.col("windows")).alias("covered")))
+    values = matches.select(*keys, F.explode("slots").alias("s")).groupBy(*keys, "s.was", "s.now").count()
+    steady = (values.groupBy(*keys, "was").agg(F.max("count").alias("most"), F.sum("count").alias("all"))
+              .groupBy(keys).agg((F.sum("most") / F.sum("all")).alias("consistent")))
+    return covered.join(steady, keys, "left").select("doc", "item", "covered", F.coalesce("consistent", F.lit(1.0)).alias("consistent"))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id",
                item_text: str = "text", size: int = 5, coverage: float = 0.8, consistency: float = 0.8) -> DataFrame:
     """Pairs of a document and a benchmark item it contains, with both shares.
 
     ``covered`` is the share of the item's distinct windows found in the
     document; ``consistent`` the share of replaced values that meet the value
-    which most often stands in their place. Windows of placeholders alone say
-    nothing and don't count. Items with no other windows, null or empty texts and
-    rows without a key match nothing.
+    which most often stands in their place. Both describe the place that fits
+    best, or the whole document where the item's parts are scattered. Windows of
+    placeholders alone say nothing and don't count. Items with no other windows,
+    null or empty texts and rows without a key match nothing.
     """
     literal = F.exists("template", lambda w: ~w.isin(NUMBER, NAME, UNIT))
     item_words = items.where(F.col(item_key).isNotNull()).select(
         F.col(item_key).alias("item"), template_words(F.col(item_text)).alias("template"), plain_words(F.col(item_text)).alias("item_raw"))
-    asked = saved(item_words.select("item", F.explode(windows("template", size, "template", "item_raw")).alias("w"))
-                  .select("item", "w.*").where(literal), "leak-items")
+    asked = saved(item_words.select("item", F.size("template").alias("reach"),
+                                    F.posexplode(windows("template", size, "template", "item_raw")).alias("at", "w"))
+                  .select("item", "reach", "at", "w.*").where(literal), "leak-items")
     distinct = small_side(saved(asked.select("item", "hash").distinct(), "leak-windows"))
     totals = distinct.groupBy("item").agg(F.count("*").alias("windows"))
 
@@ -68,13 +99,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
 
     suspects = named.join(small_side(saved(found.select("doc").distinct(), "leak-documents")), "doc", "left_semi")
     texts = (suspects.select("doc", template_words(F.col("doc_text")).alias("template"), plain_words(F.col("doc_text")).alias("doc_raw"))
-             .select("doc", F.explode(windows("template", size, "doc_raw")).alias("w")).select("doc", "w.*"))
-    slots = F.filter(F.arrays_zip("template", "item_raw", "doc_raw"), lambda s: s["template"].isin(NUMBER, NAME, UNIT))
-    values = (texts.join(small_side(asked), "hash").join(small_side(found), ["doc", "item"], "left_semi")
-              .select("doc", "item", F.explode(slots).alias("s"))
-              .groupBy("doc", "item", F.col("s.item_raw").alias("was"), F.col("s.doc_raw").alias("now")).count())
-    steady = (values.groupBy("doc", "item", "was").agg(F.max("count").alias("most"), F.sum("count").alias("all"))
-              .groupBy("doc", "item").agg((F.sum("most") / F.sum("all")).alias("consistent")))
-    return (found.join(steady, ["doc", "item"], "left")
-            .select(F.col("doc").alias(key), F.col("item").alias(item_key), "covered",
-                    F.coalesce("consistent", F.lit(1.0)).alias("consistent")).where(F.col("consistent") >= consistency))
+             .select("doc", F.posexplode(windows("template", size, "doc_raw")).alias("doc_at", "w")).select("doc", "doc_at", "w.*"))
+    slots = F.transform(F.filter(F.arrays_zip("template", "item_raw", "doc_raw"), lambda s: s["template"].isin(NUMBER, NAME, UNIT)),
+                        lambda s: F.struct(s["item_raw"].alias("was"), s["doc_raw"].alias("now")))
+    matches = saved(texts.join(small_side(asked), "hash").join(small_side(found), ["doc", "item"], "left_semi")
+                    .select("doc", "item", "hash", "at", "reach", (F.col("doc_at") - F.col("at")).alias("shift"), slots.alias("slots")),
+                    "leak-matches")
+    fits = (shares(matches, totals).unionByName(shares(placed(matches), totals, "place"))
+            .where((F.col("covered") >= coverage) & (F.col("consistent") >= consistency)))
+    return (fits.groupBy("doc", "item").agg(F.max(F.struct("consistent", "covered")).alias("best"))
+            .select(F.col("doc").alias(key), F.col("item").alias(item_key), "best.covered", "best.consistent"))

@@ -140,3 +140,17 @@ def test_leaks_survive_other_numbers_and_names(spark, odd_texts):
     alone = spark.createDataFrame([(1, mixed)], "doc_id long, text string")
     assert find_leaks(alone, items, consistency=0.95).count() == 0
     assert find_leaks(docs.limit(0), items).count() == 0 and find_leaks(docs, items.limit(0)).count() == 0
+
+
+def test_leaks_beside_similar_sentences_and_variants(spark):
+    # Made-up benchmark questions and documents that hold them.
+    alike = "Tom has 5 apples. Ann has 3 apples. Bob has 7 apples. How many apples do the three friends have together when they meet at noon"
+    item = "If Anna buys 12 kg of apples and gives 5 kg to Boris how many apples does Anna still have at home"
+    variant = item.replace("Anna", "Clara").replace("12", "47").replace("5 kg", "9 lb").replace("Boris", "David")
+    mixed = "If Clara buys 12 kg of apples and gives 5 kg to Boris how many apples does Emma still have at home"
+    docs = [(1, f"{prose(1, 50)} {alike} {prose(2, 50)}"), (2, f"{item}. {prose(3, 9)} {variant}"), (3, f"{variant} {item} {variant}"),
+            (4, alike.replace("friends have", "old friends have")), (5, item.replace(" how", f" {prose(4, 200)} how")), (6, mixed)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    items = spark.createDataFrame([(7, alike), (8, item)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["consistent"] for r in find_leaks(docs, items, coverage=0.7, consistency=0.95).collect()}
+    assert found == {(1, 7): 1.0, (2, 8): 1.0, (3, 8): 1.0, (4, 7): 1.0, (5, 8): 1.0}
