@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,10 +24,10 @@ _KEYWORD = re.compile(r"password|passwd|secret|token|api_?key", re.I | re.A)
 _VALUE = re.compile(r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_OPAQUE = re.compile(r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{32,88}={0,2}(?![A-Za-z0-9+/=])")
-_USER = re.compile(r"(?:user(?:name)?|login|client_id|account)[\"']?\x20{0,8}[:=]\x20{0,8}[\"']?[\w.@-]{2,64}", re.I | re.A)
-_ENDPOINT = re.compile(r"[a-z][a-z0-9+]{1,15}://[^\s\"'<>]{4,2000}|(?:host|endpoint|server)[\"']?\x20{0,8}[:=]\x20{0,8}"
-                       r"[\"']?[A-Za-z0-9.-]{4,253}(?::\d{2,5})?", re.A)
+_OPAQUE = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,}+={0,2}(?![A-Za-z0-9+/=])")
+_USER = re.compile(r"(?:user(?:name)?|login|client_id|account)[\"']?\x20*[:=]\x20*[\"']?[\w.@-]{2,}", re.I | re.A)
+_ENDPOINT = re.compile(r"(?<![a-z0-9+])[a-z0-9+]{2,}+://[^\s\"'<>]{4,}|(?:host|endpoint|server)[\"']?\x20*[:=]\x20*"
+                       r"[\"']?[A-Za-z0-9.-]{4,}(?::\d{2,5})?", re.A)
 
 Span = tuple[int, int, int]
 
@@ -51,41 +52,50 @@ def strong_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], s[2]))
 
 
-def weak_parts(text: str, start: int, end: int) -> list[Span]:
-    """Candidates between two places that need company: opaque strings of mixed characters, users, endpoints."""
-    found = [(m.start(), m.end(), 3) for m in _OPAQUE.finditer(text, start, end)
-             if re.search(r"[a-z]", m[0]) and re.search(r"[A-Z]", m[0]) and re.search(r"\d", m[0])]
-    found += [(m.start(), m.end(), 4) for m in _USER.finditer(text, start, end)]
-    return found + [(m.start(), m.end(), 5) for m in _ENDPOINT.finditer(text, start, end)]
+class _Places:
+    """Spans that can be asked whether one of them lies near another span, also where they overlap."""
+
+    def __init__(self, spans: list[Span]) -> None:
+        spans = sorted(spans)
+        self.starts = [s for s, _, _ in spans]
+        self.ends = list(accumulate((e for _, e, _ in spans), max))
+
+    def near(self, part: Span, scope: int) -> bool:
+        """Whether at most ``scope`` characters lie between ``part`` and one of the spans."""
+        n = bisect_right(self.starts, part[1] + scope)
+        return n > 0 and self.ends[n - 1] >= part[0] - scope
+
+    def overlap(self, part: Span) -> bool:
+        """Whether ``part`` shares a character with one of the spans."""
+        return self.near(part, -1)
+
+    def cover(self, part: Span) -> bool:
+        """Whether one of the spans holds all of ``part``."""
+        n = bisect_right(self.starts, part[0])
+        return n > 0 and self.ends[n - 1] >= part[1]
+
+
+def opaque_strings(text: str) -> list[Span]:
+    """Long strings of lower case, upper case and digits, whole, however long."""
+    return [(m.start(), m.end(), 3) for m in _OPAQUE.finditer(text)
+            if re.search(r"[a-z]", m[0]) and re.search(r"[A-Z]", m[0]) and re.search(r"\d", m[0])]
 
 
 def linked_parts(text: str, strong: list[Span], scope: int) -> list[Span]:
-    """Weak parts within ``scope`` characters of a strong one that complement it.
+    """Weak parts within ``scope`` characters of a part that complements them.
 
     An opaque string needs an access identifier nearby. A user name or an
     endpoint needs a secret: an assignment, or an opaque string linked before.
     """
-    areas: list[list[int]] = []
-    for start, end, _ in strong:
-        if areas and start - scope <= areas[-1][1]:
-            areas[-1][1] = max(areas[-1][1], end + scope)
-        else:
-            areas.append([max(0, start - scope), end + scope])
-    weak = sorted({p for a, b in areas for p in weak_parts(text, a, min(b, len(text)))})
-    starts = [s for s, _, _ in strong]
-    longest = max((e - s for s, e, _ in strong), default=0)
-    free = [p for p in weak if not any(e > p[0] for s, e, _ in
-                                       strong[bisect_left(starts, p[0] - longest):bisect_left(starts, p[1])])]
-    secrets = [s for s in free if s[2] == 3 and _near(s, [t for t in strong if t[2] == 1], scope)]
-    holders = sorted([s for s in strong if s[2] == 0] + secrets)
-    return secrets + [p for p in free if p[2] > 3 and _near(p, holders, scope)]
-
-
-def _near(part: Span, others: list[Span], scope: int) -> bool:
-    """Whether one of ``others``, sorted and not overlapping, begins or ends within ``scope`` of ``part``."""
-    first = bisect_right(others, (part[0], part[1], 9))
-    return ((first < len(others) and others[first][0] - part[1] <= scope)
-            or (first > 0 and part[0] - others[first - 1][1] <= scope))
+    known = _Places(strong)
+    access = _Places([s for s in strong if s[2] == 1])
+    secrets = [p for p in opaque_strings(text) if not known.cover(p) and access.near(p, scope)]
+    holders = [s for s in strong if s[2] == 0] + secrets
+    if not holders:
+        return []
+    held = _Places(holders)
+    others = [(m.start(), m.end(), k) for k, rule in ((4, _USER), (5, _ENDPOINT)) for m in rule.finditer(text)]
+    return secrets + [p for p in others if not known.overlap(p) and held.near(p, scope)]
 
 
 def written(spans: list[Span], kinds: tuple[str, ...] = KINDS) -> str:
