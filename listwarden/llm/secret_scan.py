@@ -3,8 +3,8 @@
 Three patterns are reported wherever they match: assignments to names such as
 ``password``, access-key identifiers, and long hexadecimal strings. An opaque
 string, a user name or an endpoint alone proves nothing. Such weak parts are
-joined by interval with the identifiers near them and reported only where the
-parts of one credential stand together.
+joined by interval with the parts near them and reported only where the parts of
+one credential stand together, also in texts without any of the three patterns.
 """
 
 from __future__ import annotations
@@ -82,20 +82,29 @@ def opaque_strings(text: str) -> list[Span]:
 
 
 def linked_parts(text: str, strong: list[Span], scope: int) -> list[Span]:
-    """Weak parts within ``scope`` characters of a part that complements them.
+    """Weak parts within ``scope`` characters of parts that complement them.
 
-    An opaque string needs an access identifier nearby. A user name or an
-    endpoint needs a secret: an assignment, or an opaque string linked before.
+    An opaque string needs an access identifier nearby, or both a user name and
+    an endpoint. A user name or an endpoint needs a secret: an assignment, or an
+    opaque string linked before.
     """
     known = _Places(strong)
-    access = _Places([s for s in strong if s[2] == 1])
-    secrets = [p for p in opaque_strings(text) if not known.cover(p) and access.near(p, scope)]
-    holders = [s for s in strong if s[2] == 0] + secrets
-    if not holders:
+    opaque = [p for p in opaque_strings(text) if not known.cover(p)]
+    holders = [s for s in strong if s[2] == 0]
+    if not opaque and not holders:
         return []
-    held = _Places(holders)
-    others = [(m.start(), m.end(), k) for k, rule in ((4, _USER), (5, _ENDPOINT)) for m in rule.finditer(text)]
-    return secrets + [p for p in others if not known.overlap(p) and held.near(p, scope)]
+    users = [(m.start(), m.end(), 4) for m in _USER.finditer(text)]
+    endpoints = [(m.start(), m.end(), 5) for m in _ENDPOINT.finditer(text)]
+    access, named, served = _Places([s for s in strong if s[2] == 1]), _Places(users), _Places(endpoints)
+
+    def complete(part: Span) -> bool:
+        """Whether a user name and an endpoint stand by; a piece of either is no secret, but a value given in an address is."""
+        return (named.near(part, scope) and served.near(part, scope) and not named.overlap(part)
+                and (text[part[0] - 1:part[0]] in ("=", ":") or not served.overlap(part)))
+
+    secrets = [p for p in opaque if access.near(p, scope) or complete(p)]
+    held = _Places(holders + secrets)
+    return secrets + [p for p in users + endpoints if not known.overlap(p) and held.near(p, scope)]
 
 
 def written(spans: list[Span], kinds: tuple[str, ...] = KINDS) -> str:
@@ -105,9 +114,9 @@ def written(spans: list[Span], kinds: tuple[str, ...] = KINDS) -> str:
 
 def find_secrets(text: str | None, scope: int = 200) -> tuple[list[Span], list[Span]]:
     """The spans that count on their own, and all spans with the linked weak parts, in order."""
-    strong = strong_spans(text) if text else []
-    if not strong:
+    if not text:
         return [], []
+    strong = strong_spans(text)
     return strong, sorted(strong + linked_parts(text, strong, scope), key=lambda s: (s[0], s[2]))
 
 
