@@ -3,8 +3,9 @@
 The standard library's parser streams its events into text lines, one per block
 element. Lines inside menus, footers, adverts and the like are left out. The
 ratio of text to tags of the remaining lines is smoothed with a Gaussian and
-split into two clusters; the region (article, main part, named content block or
-body) that holds most text of the upper cluster is the page's content.
+split into two clusters. The region (article, main part, named content block or
+body) that holds most text of the upper cluster is the page's content, together
+with further regions of its kind or within it, as articles are often split.
 """
 
 from __future__ import annotations
@@ -34,13 +35,14 @@ _WORD = re.compile(r"[a-z]+")
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags, region, heading) per line; ``regions`` ranks each region's element."""
+    """Collects (text, tags, region, heading) per line; ``ranks`` ranks each region's element, ``around`` has the regions it lies in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []
         self.lines: list[tuple[str, int, int, bool]] = []
         self.ranks = [0]
+        self.around: list[frozenset[int]] = [frozenset()]
         self.text: list[str] = []
         self.tags = 0
         self.heading = False
@@ -74,6 +76,7 @@ class _Lines(HTMLParser):
             skip = _is_part(tag, attrs, names, self.ranks[region])
             rank = REGION_RANK.get(tag, 1 if tag in ("div", "section", "td") and names & CONTENT_WORDS else 0)
             if rank > self.ranks[region]:
+                self.around.append(self.around[region] | {region})
                 region = len(self.ranks)
                 self.ranks.append(rank)
         self.open.append((tag, skip, region))
@@ -140,8 +143,10 @@ def content_lines(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
 def main_text(html: str | None, sigma: float = 1.0) -> str:
     """The content of one page as plain text; empty for null, empty or text-free pages.
 
-    A page without article, main part or named content block keeps its lines
-    from the upper cluster, short lines between them and the headings above.
+    Regions with text of the upper cluster are kept in page order if they rank as
+    high as the heaviest one, with the headings directly before them. Where the
+    heaviest is the body itself, its lines from the upper cluster stay, short
+    lines between them and the headings above.
     """
     if not html:
         return ""
@@ -157,15 +162,22 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     for (text, _, region, _), good in zip(lines, upper):
         weight[region] += len(text) if good else 0
     best = max(range(len(weight)), key=weight.__getitem__)
+    whole = {r for r, w in enumerate(weight) if w and parser.ranks[r] >= max(parser.ranks[best], 1)}
+    keep = {i for i, line in enumerate(lines) if line[2] in whole}
+    for i in sorted(keep):
+        above = i - 1
+        while above >= 0 and lines[above][3] and lines[above][2] in parser.around[lines[i][2]]:
+            keep.add(above)
+            above -= 1
     if parser.ranks[best]:
-        return " ".join(t for t, _, region, _ in lines if region == best)
+        return " ".join(lines[i][0] for i in sorted(keep))
     kept = np.flatnonzero(upper)
-    keep = set(kept.tolist())
+    keep.update(kept.tolist())
     for a, b in zip(kept, kept[1:]):
         if b - a <= 3:
             keep.update(range(a, b))
     keep.update(i for i in range(len(lines) - 1) if lines[i][3] and i + 1 in keep)
-    return " ".join(lines[i][0] for i in sorted(keep) if lines[i][2] == 0)
+    return " ".join(lines[i][0] for i in sorted(keep) if lines[i][2] == 0 or lines[i][2] in whole)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text", sigma: float = 1.0) -> DataFrame:
