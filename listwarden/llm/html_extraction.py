@@ -29,18 +29,27 @@ PART_WORDS = frozenset(("ad ads adv advert advertisement adverts advertising spo
                         "menu nav navbar navigation breadcrumb breadcrumbs footer comment comments disqus reply replies "
                         "cookie cookies consent gdpr notice notices newsletter subscribe subscription signup login share "
                         "sharing social related recommended popup modal pagination pager masthead").split())
+# Words that, beside those, only name a box or what it lists.
+BOX_WORDS = frozenset(("area articles bar banner block body bottom box button buttons container content count entries form "
+                       "group header heading icons inner item items left link links list message outer panel posts pages "
+                       "primary right row secondary section site slot stories text title thread top unit widget wrap "
+                       "wrapper").split())
 CONTENT_WORDS = frozenset("content post entry story article main".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 REGION_RANK = {"article": 3, "main": 2}
+# Lists of links have fewer characters a tag.
+LINK_LIST = 20
 _WORD = re.compile(r"[a-z]+")
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags, region, heading) per line; ``ranks`` ranks each region's element, ``around`` has the regions it lies in."""
+    """Collects (text, tags, region, heading, doubt) per line; lines of an element that may be no article text share a ``doubt``; ``ranks`` ranks each region's element, ``around`` has the regions it lies in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []
-        self.lines: list[tuple[str, int, int, bool]] = []
+        self.open: list[tuple[str, bool, int, int]] = []
+        self.lines: list[tuple[str, int, int, bool, int]] = []
+        self.doubts = [0]  # tags within each element in doubt
         self.ranks = [0]
         self.around: list[frozenset[int]] = [frozenset()]
         self.text: list[str] = []
@@ -50,13 +59,14 @@ class _Lines(HTMLParser):
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i)
 
-    def _state(self) -> tuple[bool, int]:
-        return (self.open[-1][1], self.open[-1][2]) if self.open else (False, 0)
+    def _state(self) -> tuple[bool, int, int]:
+        return self.open[-1][1:] if self.open else (False, 0, 0)
 
     def end_line(self) -> None:
         words = " ".join("".join(self.text).split())
         if words:
-            self.lines.append((words, self.tags, self._state()[1], self.heading))
+            _, region, doubt = self._state()
+            self.lines.append((words, self.tags, region, self.heading, doubt))
             self.tags = 0
         self.text.clear()
         self.heading = False
@@ -70,16 +80,21 @@ class _Lines(HTMLParser):
             self.heading = len(tag) == 2 and tag[0] == "h" and tag[1].isdigit()
         if tag in VOID:
             return
-        skip, region = self._state()
+        skip, region, doubt = self._state()
         if not skip:
-            names = _names(attrs) if attrs else frozenset()
-            skip = _is_part(tag, attrs, names, self.ranks[region])
+            given = _names(tag, attrs) if attrs else []
+            names = frozenset().union(*given)
+            skip = _is_part(tag, attrs, given, names, self.ranks[region])
+            if not skip and names & PART_WORDS and tag not in ("html", "body", "main"):
+                doubt = len(self.doubts)
+                self.doubts.append(0)
             rank = REGION_RANK.get(tag, 1 if tag in ("div", "section", "td") and names & CONTENT_WORDS else 0)
+            self.doubts[doubt] += 1
             if rank > self.ranks[region]:
                 self.around.append(self.around[region] | {region})
                 region = len(self.ranks)
                 self.ranks.append(rank)
-        self.open.append((tag, skip, region))
+        self.open.append((tag, skip, region, doubt))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -88,6 +103,8 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag not in INLINE:
             self.end_line()
+        skip, _, doubt = self._state()
+        self.doubts[doubt] += not skip
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] == tag:
                 del self.open[k:]
@@ -98,29 +115,40 @@ class _Lines(HTMLParser):
             self.text.append(data)
 
 
-def _names(attrs: list[tuple[str, str | None]]) -> frozenset[str]:
-    """Words of an element's class and id; names such as ``has-sidebar`` describe the layout and don't count."""
-    found: set[str] = set()
+def _names(tag: str, attrs: list[tuple[str, str | None]]) -> list[frozenset[str]]:
+    """The words of each class and id of an element.
+
+    Names such as ``has-sidebar`` describe the layout, and ids of headings repeat
+    the heading; they don't count.
+    """
+    found = []
     for key, value in attrs:
-        if value and key in ("class", "id"):
+        if value and (key == "class" or (key == "id" and tag not in HEADINGS)):
             for name in value.lower().split():
                 words = _WORD.findall(name)
                 if words and words[0] not in ("has", "with", "no", "without"):
-                    found.update(words)
-    return frozenset(found)
+                    found.append(frozenset(words))
+    return found
+
 
+def _is_part(tag: str, attrs: list[tuple[str, str | None]], given: list[frozenset[str]], names: frozenset[str], rank: int) -> bool:
+    """Whether an element is a page part outside the article, or hidden.
 
-def _is_part(tag: str, attrs: list[tuple[str, str | None]], names: frozenset[str], rank: int) -> bool:
-    """Whether an element is a page part outside the article, or hidden."""
+    Outside all regions one listed word in a name is enough. Within a region the
+    whole name must denote a page part: ``share-buttons`` does, ``share-prices``
+    may be a section of the article.
+    """
     if tag in SKIPPED or (tag == "header" and rank < 2):
         return True
     if tag in ("html", "body", "main") or not attrs:
         return False
-    if names & PART_WORDS or ("header" in names and rank < 2 and not names & CONTENT_WORDS):
+    if rank and any(name & PART_WORDS and name <= PART_WORDS | BOX_WORDS for name in given) or (not rank and names & PART_WORDS):
+        return True
+    if "header" in names and rank < 2 and not names & CONTENT_WORDS:
         return True
-    given = dict(attrs)
-    return ((given.get("role") or "").lower() in ROLES or "hidden" in given or given.get("aria-hidden") == "true"
-            or "display:none" in (given.get("style") or "").replace(" ", "").lower())
+    values = dict(attrs)
+    return ((values.get("role") or "").lower() in ROLES or "hidden" in values or values.get("aria-hidden") == "true"
+            or "display:none" in (values.get("style") or "").replace(" ", "").lower())
 
 
 def content_lines(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -157,9 +185,16 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     lines = parser.lines
     if not lines:
         return ""
-    upper = content_lines(np.array([len(t) / max(n, 1) for t, n, _, _ in lines]), sigma)
+    upper = content_lines(np.array([len(t) / max(n, 1) for t, n, *_ in lines]), sigma)
+    if len(parser.doubts) > 1:
+        total, running = [0] * len(parser.doubts), [0] * len(parser.doubts)
+        for (text, *_, doubt), good in zip(lines, upper):
+            total[doubt] += len(text)
+            running[doubt] += len(text) if good else 0
+        prose = [not k or 2 * running[k] >= total[k] or total[k] >= LINK_LIST * parser.doubts[k] for *_, k in lines]
+        lines, upper = [line for line, good in zip(lines, prose) if good], upper[prose]
     weight = [0] * len(parser.ranks)
-    for (text, _, region, _), good in zip(lines, upper):
+    for (text, _, region, *_), good in zip(lines, upper):
         weight[region] += len(text) if good else 0
     best = max(range(len(weight)), key=weight.__getitem__)
     whole = {r for r, w in enumerate(weight) if w and parser.ranks[r] >= max(parser.ranks[best], 1)}
