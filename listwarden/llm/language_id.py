@@ -94,7 +94,8 @@ def identify_languages(pages: DataFrame, model: TextModel, key: str = "page_id",
         return values.map(lambda h: model.likelihood(main_text(h)))
 
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:@]+)", 1), F.lit("")))
-    declared = F.lower(F.regexp_extract(F.substring(F.coalesce(html, F.lit("")), 1, 2000), r"(?i)<html[^>]*?\slang\s*=\s*[\"']?([a-z]{2,3})", 1))
+    start_tag = F.regexp_extract(F.regexp_replace(F.coalesce(html, F.lit("")), r"(?s)<!--.*?-->", ""), r"(?i)<html(?=[\s>/])[^>]*", 0)
+    declared = F.lower(F.regexp_extract(start_tag, r"(?i)\slang\s*=\s*[\"']?([a-z]{2,3})", 1))
     seen = pages.select(F.col(key).alias("_key"), host.alias("host"), declared.alias("declared"), likelihoods(html).alias("logs"))
     wrong = (1 - trust) / max(len(names) - 1, 1)
     weights = [F.exp(F.col("logs")[i]) * F.when(~F.col("declared").isin(*names), 1.0).when(F.col("declared") == n, trust).otherwise(wrong)
