@@ -62,3 +62,7 @@ def test_query_matches_reference_sql(spark, duck, name):
     expected = collections.Counter(tuple(_norm(x) for x in r) for r in duck.sql(sql).fetchall())
     got = collections.Counter(tuple(_norm(x) for x in r) for r in job(name)(spark, data_dir("sf0.001")).collect())
     assert got == expected
+
+
+def test_only_the_report_of_large_blocks_has_a_record_limit():
+    assert [name for name, sql in all_sql().items() if "b.r <=" in sql] == ["capped_block_report"]
