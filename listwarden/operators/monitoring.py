@@ -272,8 +272,8 @@ def alert_notices(reports: DataFrame) -> DataFrame:
 def alert_feed(reports: DataFrame) -> DataFrame:
     """Alerts in time order with a sequence number and the alert count of their run.
 
-    The sequence is a global ordering of the alert table (bounded by runs x
-    sources x rules), the one place a single-partition window is used.
+    Alerts are numbered within each day in parallel; a small table of counts per
+    day gives the number that each day starts from.
     """
     alerts = monitor_alerts(reports)
     times = reports.select("run_id", parse_utc_timestamp(F.col("started_at")).alias("created_at"))
@@ -281,7 +281,12 @@ def alert_feed(reports: DataFrame) -> DataFrame:
     a = a.withColumn("n_run_alerts", F.count(F.lit(1)).over(Window.partitionBy("run_id")))
     order = [F.col("created_at").asc_nulls_first(), F.col("run_id"), F.col("alert_type"),
              F.col("source_key").asc_nulls_first()]
-    return a.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("seq"),
+    day = F.coalesce(F.floor(F.unix_seconds("created_at") / 86400), F.lit(-1 << 40))
+    a = a.withColumn("_day", day)
+    before = F.sum("count").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1))
+    starts = a.groupBy("_day").count().select("_day", F.coalesce(before, F.lit(0)).alias("_start"))
+    a = a.join(F.broadcast(starts), "_day")
+    return a.select((F.col("_start") + F.row_number().over(Window.partitionBy("_day").orderBy(*order))).cast("bigint").alias("seq"),
                     "alert_id", "run_id", "source_key", "alert_type", "severity", "created_at", "n_run_alerts")
 
 

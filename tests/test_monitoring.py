@@ -69,3 +69,14 @@ def test_alert_ids_are_stable(reports):
     first = {r.alert_id for r in MON.monitor_alerts(reports).collect()}
     second = {r.alert_id for r in MON.monitor_alerts(reports).collect()}
     assert first == second and all(len(a) == 12 for a in first)
+
+
+def test_alert_feed_numbers_days_in_parallel(reports):
+    feed = MON.alert_feed(reports)
+    rows = sorted(feed.collect(), key=lambda r: r["seq"])
+    assert [r["seq"] for r in rows] == list(range(1, MON.monitor_alerts(reports).count() + 1))
+    keys = [(r["created_at"] is not None, r["created_at"], r["run_id"], r["alert_type"], r["source_key"] or "") for r in rows]
+    assert keys == sorted(keys)
+    plan = feed._jdf.queryExecution().optimizedPlan().toString()
+    numbered = [line for line in plan.splitlines() if "Window [row_number()" in line]
+    assert numbered and all("_day" in line for line in numbered)
