@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listwarden.llm.embedding_whitening import usable, whiten
 from listwarden.llm.hash_tree_sharding import assign_shards, even_tree
 from listwarden.llm.html_extraction import extract_main_text
 from listwarden.llm.jaccard_join import group_similar
@@ -76,3 +77,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their word shingles."""
     return group_similar(read(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors in 64ths, projected on their 32 leading components at unit variance."""
+    vectors = read(spark, folder, "embeddings").where(usable("embedding"))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    return whiten(vectors.select("vec_id", steps.alias("vector")))
