@@ -72,13 +72,15 @@ def search(rows: DataFrame, queries: DataFrame, key: str = "vec_id", vector: str
 
     Components count as ``floor(256 * x)``. Vectors that are null or hold a null
     or non-finite component take no part; missing components of shorter vectors
-    count as zero; a query never finds its own key. Each block of queries meets
+    count as zero; a query never finds its own key. Rows that share a key count
+    once, with the smallest of their vectors. Each block of queries meets
     each shard of rows in one task, and both have bounded sizes, so a growing
     table adds tasks and not memory. Returns query_id, rank (from 1), the key and
     score.
     """
     def usable(table: DataFrame) -> DataFrame:
-        return table.select(F.col(key).cast("long").alias("id"), quantised(vector).alias("v")).where("id IS NOT NULL AND v IS NOT NULL")
+        found = table.select(F.col(key).cast("long").alias("id"), quantised(vector).alias("v")).where("id IS NOT NULL AND v IS NOT NULL")
+        return found.groupBy("id").agg(F.min("v").alias("v"))
 
     shards, blocks = rows.count() // rows_per_shard + 1, queries.count() // queries_per_block + 1
     left = (usable(queries).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))

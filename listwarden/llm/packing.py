@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Callable
 
@@ -18,9 +19,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listwarden.llm.tables import saved
+
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+FULL_SEQUENCES = 2 ** 62  # numbers of full sequences start here, beyond those of packed groups
 END_OF_TEXT = "<|endoftext|>"
 PIECE = "struct<start:long,length:long,ids_crc32:long,doc_tokens:long>"
+# Runs of white space that the split pattern can't take whole.
+BLANK = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_BLANK = re.compile(f"(?<!{BLANK}){BLANK}{{100000,}}")
 _ENCODERS: dict[str, Callable[[str], list[int]]] = {}
 
 
@@ -32,8 +39,18 @@ def encoder(rank_file: str) -> Callable[[str], list[int]]:
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
         coding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
-        _ENCODERS[rank_file] = lambda text: (coding.encode(text, allowed_special="all") if END_OF_TEXT in text
-                                             else coding.encode_ordinary(text))
+        whole = tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+        def encode(text: str) -> list[int]:
+            ids, at = [], 0
+            for blank in LONG_BLANK.finditer(text):
+                # All of a run but its last character is one word; the last may belong to the next one.
+                end = blank.end() - (blank.end() < len(text) and not text.startswith(END_OF_TEXT, blank.end()))
+                ids += coding.encode(text[at:blank.start()], allowed_special="all") + whole.encode_ordinary(text[blank.start():end])
+                at = end
+            return ids + (coding.encode(text[at:], allowed_special="all") if END_OF_TEXT in text else coding.encode_ordinary(text[at:]))
+
+        _ENCODERS[rank_file] = encode
     return _ENCODERS[rank_file]
 
 
@@ -98,9 +115,11 @@ def pack_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     ``length``, ``ids_crc32`` (of the ids as little-endian 32-bit numbers),
     ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. Null or empty
     texts are one ``end_id``. ``rank_file`` defaults to the byte-level vocabulary
-    in ``$TOKENIZER_DIR``. Rows are dealt into groups of about
-    ``docs_per_group`` documents by a hash of key and text checksum; each group
-    is packed by one task, and leaves at most a few sequences with room.
+    in ``$TOKENIZER_DIR``. Full pieces are sequences of their own. What is left of
+    each document, at most one piece, goes to a group of about ``docs_per_group``
+    by a hash of key and text checksum; each group is packed by one task, however long the
+    documents are, and leaves at most a few sequences with room. Repeated rows are packed as
+    often as they occur, and an empty table gives no sequences.
     """
     ranks = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -119,7 +138,10 @@ def pack_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
         return group.assign(sequence_id=group["_group"] * 2 ** 32 + number, offset=offset).drop(columns="_group")
 
     groups = docs.count() // docs_per_group + 1
-    cut_up = (docs.select(F.col(key).alias("_key"), F.explode(pieces(F.col(text))).alias("_piece"))
-              .select("_key", "_piece.*"))
-    dealt = cut_up.withColumn("_group", F.pmod(F.xxhash64("_key", "start", "ids_crc32"), F.lit(groups)))
-    return dealt.groupBy("_group").applyInPandas(pack, columns).withColumnRenamed("_key", key)
+    cut_up = saved(docs.select(F.col(key).alias("_key"), F.explode(pieces(F.col(text))).alias("_piece"))
+                   .select("_key", "_piece.*", F.monotonically_increasing_id().alias("_row")), "pieces")
+    full = (cut_up.where(F.col("length") == size)
+            .withColumns({"sequence_id": F.col("_row") + FULL_SEQUENCES, "offset": F.lit(0).cast("long")}).drop("_row"))
+    dealt = (cut_up.where(F.col("length") < size).drop("_row")
+             .withColumn("_group", F.pmod(F.xxhash64("_key", "start", "ids_crc32"), F.lit(groups))))
+    return dealt.groupBy("_group").applyInPandas(pack, columns).unionByName(full).withColumnRenamed("_key", key)

@@ -24,7 +24,7 @@ from listwarden.llm.tables import sample_ids, small_side
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE = 96, 48
 MARKS = "@._%+-() ,:;/\n"
-CLASSES = len(MARKS) + 5
+CLASSES = len(MARKS) + 6
 TAGS = 2 * len(KINDS) + 1
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -62,7 +62,7 @@ def _addresses(text: str) -> list[Span]:
         parts, at = run[0].split("."), run.start()
         for k in range(0, len(parts) - 3, 4):
             end = at + sum(map(len, parts[k:k + 4])) + 3
-            if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in parts[k:k + 4]):
+            if all(len(p) < 4 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in parts[k:k + 4])):
                 found.append((at, end, 1))
             at = end + 1
     return found
@@ -85,7 +85,7 @@ def character_classes(text: str) -> np.ndarray:
     table = np.full(129, CLASSES - 2)
     table[48:58], table[97:123], table[65:91], table[9:14] = 1, 2, 3, CLASSES - 1
     for k, mark in enumerate(MARKS):
-        table[ord(mark)] = 4 + k - (k == len(MARKS))
+        table[ord(mark)] = 4 + k
     table[128] = 0
     return table[np.minimum(codes, 128)]
 

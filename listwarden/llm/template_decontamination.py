@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, capitalised words and units of measure turn into
 typed placeholders. Windows of template words are joined by hash between items and
-documents. An item counts as leaked when a document holds most of its windows and
+documents, once with names open and once with names as they are but in any
+capitals. An item counts as leaked when a document holds most of its windows and
 each of its original values meets one and the same value there. Both are checked for
 each place where the item may stand, so that similar sentences and further variants
 of the item in the same document don't blur an exact copy.
@@ -20,27 +21,53 @@ UNITS = ("mm cm m km in ft yd mi mg g kg t lb oz ml cl l gal s sec min h hr hour
 NUMBER, NAME, UNIT = "\u0001", "\u0002", "\u0003"
 
 
+def _clean(text: Column) -> Column:
+    """A text without punctuation, and with a space between a number and the unit written behind it."""
+    words = F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{N}\s]+", "")
+    return F.regexp_replace(F.concat(F.lit(" "), words, F.lit(" ")), r"(?<=[\s ])(\p{N}+)(?=\p{L})", "$1 ")
+
+
+def _split(text: Column) -> Column:
+    return F.filter(F.split(text, r"[\s ]+"), lambda w: w != "")
+
+
 def plain_words(text: Column) -> Column:
     """A text's words without punctuation, as written; null texts have none."""
-    clean = F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{N}\s]+", "")
-    return F.filter(F.split(clean, r"[\s ]+"), lambda w: w != "")
+    return _split(_clean(text))
+
 
+def templates(text: Column) -> Column:
+    """The same words as two templates, as an array: the first without names, the second with names in lower case.
 
-def template_words(text: Column) -> Column:
-    """The same words as a template: one placeholder for each number, capitalised word and unit after a number."""
-    clean = F.concat(F.lit(" "), F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{N}\s]+", ""), F.lit(" "))
-    numbers = F.regexp_replace(clean, r"(?<=[\s ])\p{N}+(?=[\s ])", NUMBER)
-    units = F.regexp_replace(numbers, rf"(?i)(?<={NUMBER}\s)(?:{'|'.join(UNITS)})(?=[\s ])", UNIT)
-    names = F.regexp_replace(units, r"(?<=[\s ])\p{Lu}\p{Ll}+(?=[\s ])", NAME)
-    return F.filter(F.split(F.lower(names), r"[\s ]+"), lambda w: w != "")
+    Both have one placeholder for each number and each unit after a number, the first
+    also for each capitalised word. Copies in capitals or lower case match the second.
+    """
+    numbers = F.regexp_replace(_clean(text), r"(?<=[\s ])\p{N}+(?=[\s ])", NUMBER)
+    units = F.regexp_replace(numbers, rf"(?i)(?<={NUMBER}\s)(?:{'|'.join(UNITS)})(?=[\s ])", UNIT)
+    return F.transform(F.array(units), lambda u: F.struct(
+        _split(F.lower(F.regexp_replace(u, r"(?<=[\s ])\p{Lu}\p{Ll}+(?=[\s ])", NAME))).alias("open"),
+        _split(F.lower(u)).alias("named")))[0]
 
 
 def windows(words: str, size: int, *more: str) -> Column:
-    """One struct per run of ``size`` words: its hash, and the same run of every further word column."""
+    """One struct per run of ``size`` words: its hash and place, the run itself, and the same run of every further word column."""
     def at(i: Column) -> Column:
-        return F.struct(F.xxhash64(F.slice(words, i, size)).alias("hash"), *(F.slice(c, i, size).alias(c) for c in more))
+        return F.struct(F.xxhash64(F.slice(words, i, size)).alias("hash"), i.alias("at"), F.slice(words, i, size).alias("template"),
+                        *(F.slice(c, i, size).alias(c) for c in more))
+
+    return F.when(F.size(words) >= size, F.transform(F.sequence(F.lit(1), F.size(words) - size + 1), at)).otherwise(F.array())
+
+
+def hashes(words: str, size: int) -> Column:
+    """The hashes alone."""
+    return F.when(F.size(words) >= size, F.transform(F.sequence(F.lit(1), F.size(words) - size + 1),
+                                                     lambda i: F.xxhash64(F.slice(words, i, size)))).otherwise(F.array())
+
 
-    return F.when(F.size(words) >= size, F.transform(F.sequence(F.lit(1), F.size(words) - size + 1), at))
+def worded(rows: DataFrame, text: str, *keep: str) -> DataFrame:
+    """``keep`` and the word columns of a text: ``raw``, ``open``, ``named`` and ``lower``."""
+    return (rows.select(*keep, templates(F.col(text)).alias("_t"), plain_words(F.col(text)).alias("raw"))
+            .select(*keep, "raw", "_t.open", "_t.named", F.transform("raw", lambda w: F.lower(w)).alias("lower")))
 
 
 def placed(matches: DataFrame) -> DataFrame:
@@ -77,35 +104,46 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     ``covered`` is the share of the item's distinct windows found in the
     document; ``consistent`` the share of replaced values that meet the value
     which most often stands in their place. Both describe the place that fits
-    best, or the whole document where the item's parts are scattered. Windows of
-    placeholders alone say nothing and don't count. Items with no other windows,
-    null or empty texts and rows without a key match nothing.
+    best, or the whole document where the item's parts are scattered. Each item is
+    searched with its names open and, for copies in other capitals, with its names as
+    they are; the better result counts. Windows of placeholders alone say nothing
+    and don't count. An item of two words to ``size`` - 1 is one window of its own words, in any
+    capitals. Items of one word, null or empty texts and rows without a key match nothing. Repeated rows
+    give one pair.
     """
     literal = F.exists("template", lambda w: ~w.isin(NUMBER, NAME, UNIT))
-    item_words = items.where(F.col(item_key).isNotNull()).select(
-        F.col(item_key).alias("item"), template_words(F.col(item_text)).alias("template"), plain_words(F.col(item_text)).alias("item_raw"))
-    asked = saved(item_words.select("item", F.size("template").alias("reach"),
-                                    F.posexplode(windows("template", size, "template", "item_raw")).alias("at", "w"))
-                  .select("item", "reach", "at", "w.*").where(literal), "leak-items")
+    asked_words = worded(items.where(F.col(item_key).isNotNull()), item_text, item_key)
+    short = saved(asked_words.where(F.size("raw").between(2, size - 1)), "short-items")
+    lengths = sorted(r[0] for r in short.select(F.size("raw")).distinct().collect())  # at most size - 2 numbers
+
+    def item_windows(rows: DataFrame, words: str, length: int) -> DataFrame:
+        return rows.select(F.struct(F.col(item_key).alias("id"), F.lit(words).alias("form")).alias("item"), F.size(words).alias("reach"),
+                           F.explode(windows(words, length, "raw")).alias("w")).select("item", "reach", "w.*")
+
+    asked = item_windows(asked_words, "open", size).unionByName(item_windows(asked_words, "named", size))
+    for length in lengths:
+        asked = asked.unionByName(item_windows(short.where(F.size("raw") == length), "lower", length))
+    asked = saved(asked.withColumnRenamed("raw", "item_raw").where(literal), "leak-items")
     distinct = small_side(saved(asked.select("item", "hash").distinct(), "leak-windows"))
     totals = distinct.groupBy("item").agg(F.count("*").alias("windows"))
 
+    forms = [("open", size), ("named", size), *(("lower", n) for n in lengths)]
     named = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col(text).alias("doc_text"))
-    seen = (named.select("doc", template_words(F.col("doc_text")).alias("template"))
-            .select("doc", F.explode(windows("template", size)).alias("w")).select("doc", "w.hash"))
+    seen = (worded(named, "doc_text", "doc")
+            .select("doc", F.explode(F.array_distinct(F.concat(*(hashes(*f) for f in forms)))).alias("hash")))
     found = (seen.join(distinct, "hash").distinct().groupBy("doc", "item").count().join(totals, "item")
              .select("doc", "item", (F.col("count") / F.col("windows")).alias("covered")).where(F.col("covered") >= coverage))
     found = saved(found, "leak-candidates")
 
     suspects = named.join(small_side(saved(found.select("doc").distinct(), "leak-documents")), "doc", "left_semi")
-    texts = (suspects.select("doc", template_words(F.col("doc_text")).alias("template"), plain_words(F.col("doc_text")).alias("doc_raw"))
-             .select("doc", F.posexplode(windows("template", size, "doc_raw")).alias("doc_at", "w")).select("doc", "doc_at", "w.*"))
+    texts = (worded(suspects, "doc_text", "doc").select("doc", F.explode(F.array_distinct(F.concat(*(windows(*f, "raw") for f in forms)))).alias("w"))
+             .select("doc", "w.hash", "w.template", F.col("w.at").alias("doc_at"), F.col("w.raw").alias("doc_raw")))
     slots = F.transform(F.filter(F.arrays_zip("template", "item_raw", "doc_raw"), lambda s: s["template"].isin(NUMBER, NAME, UNIT)),
                         lambda s: F.struct(s["item_raw"].alias("was"), s["doc_raw"].alias("now")))
-    matches = saved(texts.join(small_side(asked), "hash").join(small_side(found), ["doc", "item"], "left_semi")
+    matches = saved(texts.join(small_side(asked.drop("template")), "hash").join(small_side(found), ["doc", "item"], "left_semi")
                     .select("doc", "item", "hash", "at", "reach", (F.col("doc_at") - F.col("at")).alias("shift"), slots.alias("slots")),
                     "leak-matches")
     fits = (shares(matches, totals).unionByName(shares(placed(matches), totals, "place"))
             .where((F.col("covered") >= coverage) & (F.col("consistent") >= consistency)))
-    return (fits.groupBy("doc", "item").agg(F.max(F.struct("consistent", "covered")).alias("best"))
-            .select(F.col("doc").alias(key), F.col("item").alias(item_key), "best.covered", "best.consistent"))
+    return (fits.groupBy("doc", "item.id").agg(F.max(F.struct("consistent", "covered")).alias("best"))
+            .select(F.col("doc").alias(key), F.col("id").alias(item_key), "best.covered", "best.consistent"))

@@ -133,7 +133,7 @@ def test_leaks_survive_other_numbers_and_names(spark, odd_texts):
     docs = [(1, f"{prose(1, 50)} {item} {prose(2, 50)}"), (2, f"{prose(3, 50)} {changed}? {prose(4, 50)}"),
             (3, prose(5, 300)), (4, " ".join(item.split()[:8]) + prose(6, 50)), (None, item), (2, changed)]
     docs += [(100 + i, t) for i, t in enumerate(odd_texts)]
-    items = [(7, item), (8, None), (9, ""), (10, "too short"), (11, "Anna Boris 12 Clara 13"), (7, item)]
+    items = [(7, item), (8, None), (9, ""), (10, "never"), (11, "Anna Boris 12 Clara 13"), (7, item)]
     docs = spark.createDataFrame(docs, "doc_id long, text string").withColumn("item", F.lit("x")).withColumn("template", F.lit("y"))
     items = spark.createDataFrame(items, "item_id long, text string")
     assert sorted((r["doc_id"], r["item_id"]) for r in find_leaks(docs, items).collect()) == [(1, 7), (2, 7)]
@@ -154,3 +154,23 @@ def test_leaks_beside_similar_sentences_and_variants(spark):
     items = spark.createDataFrame([(7, alike), (8, item)], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]): r["consistent"] for r in find_leaks(docs, items, coverage=0.7, consistency=0.95).collect()}
     assert found == {(1, 7): 1.0, (2, 8): 1.0, (3, 8): 1.0, (4, 7): 1.0, (5, 8): 1.0}
+
+
+def test_leaks_in_other_capitals_with_attached_units_and_of_few_words(spark, odd_texts):
+    # Made-up benchmark questions and documents that hold them.
+    item = "If Anna buys 12kg of apples and gives 5 kg to Boris how many apples does Anna still have at home"
+    docs = [(1, f"{prose(1, 40)} {item.lower()} {prose(2, 40)}"), (2, f"{prose(1, 40)} {item.upper()}"), (3, item.replace("12kg", "47kg")),
+            (4, item.replace("12kg", "12 kg")), (5, f"{prose(3, 40)} who wrote faust? {prose(4, 40)}"), (6, "Who wrote Hamlet? Who read Faust?"),
+            (7, item.lower().replace("anna", "clara").replace("apples", "pears").replace("how many", "which of the"))]
+    docs += [(100 + i, t) for i, t in enumerate(odd_texts)] + [(200 + i, prose(200 + i, 400)) for i in range(20)]
+    items = [(7, item), (8, "Who wrote Faust?"), (9, "Define entropy")]
+    docs = spark.createDataFrame(docs, "doc_id long, text string").withColumn("raw", F.lit("x"))
+    found = find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(1, 7), (2, 7), (3, 7), (4, 7), (5, 8)]
+
+
+def test_repeated_rows_are_searched_once(spark):
+    rows = [(i, [float(i % 7), 1.0, float(i)]) for i in range(60)] * 2 + [(5, [0.0, 0.0, 0.0])]
+    rows = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = search(rows, rows.where("vec_id = 50")).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"]) for r in found] == [(1, 59), (2, 58), (3, 57), (4, 56), (5, 55)]
