@@ -2,8 +2,7 @@
 
 Texts become templates: numbers, capitalised words and units of measure turn into
 typed placeholders. Windows of template words are joined by hash between items and
-documents, once with names open and once with names as they are but in any
-capitals. An item counts as leaked when a document holds most of its windows and
+documents, for copies in lower or upper case also with the items' names kept. An item counts as leaked when a document holds most of its windows and
 each of its original values meets one and the same value there. Both are checked for
 each place where the item may stand, so that similar sentences and further variants
 of the item in the same document don't blur an exact copy.
@@ -22,9 +21,7 @@ NUMBER, NAME, UNIT = "\u0001", "\u0002", "\u0003"
 
 
 def _clean(text: Column) -> Column:
-    """A text without punctuation, and with a space between a number and the unit written behind it."""
-    words = F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{N}\s]+", "")
-    return F.regexp_replace(F.concat(F.lit(" "), words, F.lit(" ")), r"(?<=[\s ])(\p{N}+)(?=\p{L})", "$1 ")
+    return F.concat(F.lit(" "), F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{N}\s]+", ""), F.lit(" "))
 
 
 def _split(text: Column) -> Column:
@@ -32,21 +29,17 @@ def _split(text: Column) -> Column:
 
 
 def plain_words(text: Column) -> Column:
-    """A text's words without punctuation, as written; null texts have none."""
-    return _split(_clean(text))
+    """A text's words without punctuation, as written; null texts have none. A unit behind a number is a word of its own."""
+    return _split(F.regexp_replace(_clean(text), r"(?<=[\s ])(\p{N}+)(?=\p{L})", "$1 "))
 
 
-def templates(text: Column) -> Column:
-    """The same words as two templates, as an array: the first without names, the second with names in lower case.
-
-    Both have one placeholder for each number and each unit after a number, the first
-    also for each capitalised word. Copies in capitals or lower case match the second.
-    """
-    numbers = F.regexp_replace(_clean(text), r"(?<=[\s ])\p{N}+(?=[\s ])", NUMBER)
-    units = F.regexp_replace(numbers, rf"(?i)(?<={NUMBER}\s)(?:{'|'.join(UNITS)})(?=[\s ])", UNIT)
-    return F.transform(F.array(units), lambda u: F.struct(
-        _split(F.lower(F.regexp_replace(u, r"(?<=[\s ])\p{Lu}\p{Ll}+(?=[\s ])", NAME))).alias("open"),
-        _split(F.lower(u)).alias("named")))[0]
+def template_words(text: Column, names: bool = True) -> Column:
+    """The same words as a template: one placeholder for each number, unit after a number and, with ``names``, capitalised word."""
+    numbers = F.regexp_replace(_clean(text), r"(?<=[\s ])\p{N}+[\s ]?(?=[\s\p{L}\p{N} ])", f"{NUMBER} ")
+    words = F.regexp_replace(numbers, rf"(?i)(?<={NUMBER}\s)(?:{'|'.join(UNITS)})(?=[\s ])", UNIT)
+    if names:
+        words = F.regexp_replace(words, r"(?<=[\s ])\p{Lu}\p{Ll}+(?=[\s ])", NAME)
+    return _split(F.lower(words))
 
 
 def windows(words: str, size: int, *more: str) -> Column:
@@ -65,9 +58,9 @@ def hashes(words: str, size: int) -> Column:
 
 
 def worded(rows: DataFrame, text: str, *keep: str) -> DataFrame:
-    """``keep`` and the word columns of a text: ``raw``, ``open``, ``named`` and ``lower``."""
-    return (rows.select(*keep, templates(F.col(text)).alias("_t"), plain_words(F.col(text)).alias("raw"))
-            .select(*keep, "raw", "_t.open", "_t.named", F.transform("raw", lambda w: F.lower(w)).alias("lower")))
+    """``keep`` and the word columns of a text: ``raw``, ``open`` (a template without names) and ``lower``."""
+    return (rows.select(*keep, template_words(F.col(text)).alias("open"), plain_words(F.col(text)).alias("raw"), F.col(text).alias("_text"))
+            .select(*keep, "raw", "open", F.transform("raw", lambda w: F.lower(w)).alias("lower"), "_text"))
 
 
 def placed(matches: DataFrame) -> DataFrame:
@@ -105,14 +98,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     document; ``consistent`` the share of replaced values that meet the value
     which most often stands in their place. Both describe the place that fits
     best, or the whole document where the item's parts are scattered. Each item is
-    searched with its names open and, for copies in other capitals, with its names as
-    they are; the better result counts. Windows of placeholders alone say nothing
+    searched with its names open and with its names in lower case, which finds copies in
+    lower or upper case, as no word there looks like a name; the better result counts. Windows of placeholders alone say nothing
     and don't count. An item of two words to ``size`` - 1 is one window of its own words, in any
     capitals. Items of one word, null or empty texts and rows without a key match nothing. Repeated rows
     give one pair.
     """
     literal = F.exists("template", lambda w: ~w.isin(NUMBER, NAME, UNIT))
-    asked_words = worded(items.where(F.col(item_key).isNotNull()), item_text, item_key)
+    asked_words = (worded(items.where(F.col(item_key).isNotNull()), item_text, item_key)
+                   .withColumn("named", template_words(F.col("_text"), names=False)))
     short = saved(asked_words.where(F.size("raw").between(2, size - 1)), "short-items")
     lengths = sorted(r[0] for r in short.select(F.size("raw")).distinct().collect())  # at most size - 2 numbers
 
@@ -127,16 +121,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     distinct = small_side(saved(asked.select("item", "hash").distinct(), "leak-windows"))
     totals = distinct.groupBy("item").agg(F.count("*").alias("windows"))
 
-    forms = [("open", size), ("named", size), *(("lower", n) for n in lengths)]
+    forms = [("open", size), *(("lower", n) for n in lengths)]
     named = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col(text).alias("doc_text"))
     seen = (worded(named, "doc_text", "doc")
-            .select("doc", F.explode(F.array_distinct(F.concat(*(hashes(*f) for f in forms)))).alias("hash")))
+            .select("doc", F.explode(F.concat(*(hashes(*f) for f in forms))).alias("hash")))
     found = (seen.join(distinct, "hash").distinct().groupBy("doc", "item").count().join(totals, "item")
              .select("doc", "item", (F.col("count") / F.col("windows")).alias("covered")).where(F.col("covered") >= coverage))
     found = saved(found, "leak-candidates")
 
     suspects = named.join(small_side(saved(found.select("doc").distinct(), "leak-documents")), "doc", "left_semi")
-    texts = (worded(suspects, "doc_text", "doc").select("doc", F.explode(F.array_distinct(F.concat(*(windows(*f, "raw") for f in forms)))).alias("w"))
+    texts = (worded(suspects, "doc_text", "doc").select("doc", F.explode(F.concat(*(windows(*f, "raw") for f in forms))).alias("w"))
              .select("doc", "w.hash", "w.template", F.col("w.at").alias("doc_at"), F.col("w.raw").alias("doc_raw")))
     slots = F.transform(F.filter(F.arrays_zip("template", "item_raw", "doc_raw"), lambda s: s["template"].isin(NUMBER, NAME, UNIT)),
                         lambda s: F.struct(s["item_raw"].alias("was"), s["doc_raw"].alias("now")))
