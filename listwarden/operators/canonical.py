@@ -16,7 +16,7 @@ from ..functions.hashing import with_hash_and_id
 from ..functions.labels import fgn_label, ofac_label, siri_label, un_label
 from ..functions.text import (distinct_normalized, join_name_parts, normalize_text,
                               normalize_text_array, py_strip)
-from ..schemas import CANONICAL_COLUMNS, FGN_COLUMNS, SIRI_FIELDS
+from ..schemas import CANONICAL_COLUMNS, FGN_COLUMNS
 
 NATURAL = "PERSONA_NATURAL"
 JURIDICAL = "PERSONA_JURIDICA"
@@ -224,6 +224,67 @@ def un_name_parts(subjects: DataFrame) -> DataFrame:
                            normalize_text(F.col("raw")).alias("norm"))
 
 
+# --------------------------------------------------------------------------- European list
+
+def eu_canonical(subjects: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Canonical rows of the European list, one per subject element.
+
+    The first name that isn't blank is the subject's name, the later ones are aliases.
+    """
+    names = F.filter("names", lambda n: n.isNotNull() & (py_strip(n) != ""))
+    year = F.col("birth_year")
+    df = subjects.withColumn("_names", names).select(
+        "snapshot_day",
+        F.lit("EU").alias("fuente"),
+        F.when(F.col("person"), F.lit(NATURAL)).otherwise(F.lit(JURIDICAL)).alias("tipo_sujeto"),
+        normalize_text(F.try_element_at("_names", F.lit(1))).alias("nombres"),
+        _null().alias("apellidos"),
+        distinct_normalized(F.filter("_names", lambda n, i: i > 0)).alias("aliases"),
+        F.when(year.rlike("^[0-9]{4}$"), F.concat(year, F.lit("-01-01"))).alias("fecha_nacimiento"),
+        _empty().alias("nacionalidad"),
+        _null().alias("numero_documento"),
+        F.concat(F.lit("Designation="), normalize_text(F.col("designation"))).alias("tipo_sancion"),
+        _null().alias("fecha_sancion"),
+        _null().alias("fecha_vencimiento"),
+        F.lit(True).alias("activo"),
+        F.lit(as_of).alias("fecha_ingesta"),
+        normalize_text(F.col("logical_id")).alias("origen_id"))
+    return _finish(df, ["snapshot_day"])
+
+
+# --------------------------------------------------------------------------- debarred firms
+
+def debarred_canonical(entries: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Canonical rows of debarred firms, one per distinct entry.
+
+    ``entries`` has ``cells``: firm, country, from date, to date, grounds. Other rows and those without
+    a firm's name are left out. An entry met on several pages or in another
+    case or spacing has the same content hash and comes out once.
+    """
+    def cell(i: int) -> Column:
+        return F.try_element_at("cells", F.lit(i))
+
+    def date(i: int) -> Column:
+        return parse_dates(F.regexp_replace(cell(i), r"^\s*(\d{1,2})-([A-Za-z]{3})-(\d{4})\s*$", "$1 $2 $3"))
+
+    df = entries.where(F.size("cells") == 5).select(
+        F.lit("WORLDBANK").alias("fuente"),
+        F.lit(JURIDICAL).alias("tipo_sujeto"),
+        normalize_text(cell(1)).alias("nombres"),
+        _null().alias("apellidos"),
+        _empty().alias("aliases"),
+        _null().alias("fecha_nacimiento"),
+        distinct_normalized(F.array(cell(2))).alias("nacionalidad"),
+        _null().alias("numero_documento"),
+        normalize_text(cell(5)).alias("tipo_sancion"),
+        date(3).alias("fecha_sancion"),
+        date(4).alias("fecha_vencimiento"),
+        F.lit(True).alias("activo"),
+        F.lit(as_of).alias("fecha_ingesta"),
+        _null().alias("origen_id"))
+    return _finish(df.where("nombres IS NOT NULL"), []).dropDuplicates(["id_registro"])
+
+
 # --------------------------------------------------------------------------- disciplinary register
 
 def siri_canonical(records: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -316,4 +377,4 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
 __all__ = ["ofac_canonical", "un_canonical", "siri_canonical", "fgn_canonical", "ofac_code_values",
            "split_primary_alias", "resolve_codes", "resolved_codes_view", "un_subject_counts",
            "un_name_parts", "fgn_labels", "with_fgn_columns", "missing_canonical_columns",
-           "snapshot_row_counts", "require_rows", "SIRI_FIELDS"]
+           "snapshot_row_counts", "require_rows", "eu_canonical", "debarred_canonical"]

@@ -47,6 +47,10 @@ def randint(lo: int, hi: int, *parts: Column | str | int) -> Column:
     return (F.lit(lo) + _h(*parts) % F.lit(hi - lo + 1)).cast("bigint")
 
 
+# Countries of residence for listed subjects without a nationality.
+RESIDENCES = ["COLOMBIA", "ECUADOR", "MEXICO", "PANAMA", "PERU", "SPAIN", "UNITED STATES", "VENEZUELA"]
+
+
 def choice(values: list[str], *parts: Column | str | int) -> Column:
     """One of ``values`` chosen by the parts."""
     arr = F.array(*[F.lit(v) for v in values])
@@ -103,7 +107,8 @@ def document_type(numero: Column, tipo_sujeto: Column) -> Column:
 def as_party(sample: DataFrame, kind: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A sampled record as an unchanged positive party (label 1).
 
-    Nationality and residence are the first listed nationality (NULL when there is none).
+    Nationality is the first listed one (NULL when there is none). So is the
+    residence; without a nationality it is one of ``RESIDENCES``, chosen by the record's id.
     """
     nat = F.try_element_at(F.col("nacionalidad"), F.lit(1))
     nat = F.when(py_strip(nat) != "", nat)
@@ -111,7 +116,7 @@ def as_party(sample: DataFrame, kind: str, seed: int = DEFAULT_SEED) -> DataFram
         "id_registro", "draw_rank", F.lit(kind).alias("case"),
         "tipo_sujeto", "nombres", "apellidos", "fecha_nacimiento", nat.alias("nacionalidad"),
         "numero_documento", document_type(F.col("numero_documento"), F.col("tipo_sujeto")).alias("tipo_documento"),
-        nat.alias("pais_residencia"), F.lit(1).alias("coincidencia"), "aliases")
+        F.coalesce(nat, choice(RESIDENCES, seed, "residence", F.col("id_registro"))).alias("pais_residencia"), F.lit(1).alias("coincidencia"), "aliases")
 
 
 def one_char_typo(s: Column, *parts: Column | str | int) -> Column:
@@ -176,14 +181,6 @@ def positives(master: DataFrame, kind: str, n: int = DEFAULT_PER_CASE, seed: int
 
 # --------------------------------------------------------------------------- negatives
 
-def person_key(tipo_sujeto: Column, nombres: Column, apellidos: Column) -> Column:
-    """Uniqueness key of an invented party: type plus upper-cased trimmed names."""
-    n = F.upper(F.trim(F.coalesce(nombres, F.lit(""))))
-    a = F.upper(F.trim(F.coalesce(apellidos, F.lit(""))))
-    return F.when(tipo_sujeto == JURIDICAL, F.concat(F.lit("J|"), n)).otherwise(
-        F.concat(F.lit("N|"), n, F.lit("|"), a))
-
-
 def list_words(values: DataFrame, most: int) -> list[str]:
     """Up to ``most`` distinct upper-case words of a one-column table, those with the smallest hashes."""
     words = values.select(F.explode(F.split(F.upper(F.col(values.columns[0])), r"[^\p{L}]+")).alias("word"))
@@ -224,8 +221,7 @@ def negatives(master: DataFrame, n: int = DEFAULT_NEGATIVES, seed: int = DEFAULT
             (place if person else nothing).alias("nacionalidad"),
             randint(10 ** 9, 10 ** 10 - 1, seed, kind, "document", draw).cast("string").alias("numero_documento"),
             F.lit("CC" if person else "NIT").alias("tipo_documento"), place.alias("pais_residencia"))
-        own = person_key(F.col("tipo_sujeto"), F.col("nombres"), F.col("apellidos"))
-        unique = rows.groupBy(own.alias("_k")).agg(F.min(F.struct(*rows.columns)).alias("r")).select("r.*")
+        unique = rows.groupBy(rows["nombres"], rows["apellidos"]).agg(F.min(F.struct(*rows.columns)).alias("r")).select("r.*")
         free = unique.withColumn("_mk", match_key(F.concat_ws(" ", "nombres", "apellidos"))).join(listed, "_mk", "left_anti")
         return free.drop("_mk").orderBy("draw").limit(wanted)
 

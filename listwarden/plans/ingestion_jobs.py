@@ -16,9 +16,11 @@ from ..functions.hashing import content_hash, record_id
 from ..functions.text import distinct_normalized
 from ..operators import canonical as C
 from ..operators import run as R
+from ..operators.subjects import link_subjects
 from ..schemas import CANONICAL_COLUMNS, FGN_COLUMNS
 from ..session import materialize, new_work_path
-from ..sources.html_tables import xml_census
+from ..sources import list_xml as X
+from ..sources.html_tables import data_rows, xml_census
 from ..sources import archives as A
 from ..sources.tables import read_table
 
@@ -56,6 +58,51 @@ def siri_archive_report(spark: SparkSession, folder: str) -> DataFrame:
     return A.archive_parse_report(read_table(spark, folder, "siri_archives"))
 
 
+def ingest_raw_lists(spark: SparkSession, root: str, as_of: str = C.DEFAULT_AS_OF, report: str | None = None) -> DataFrame:
+    """Canonical rows of the US and UN list files as published, below ``root/<source>/<snapshot day>/``.
+
+    A file that doesn't parse or has no subjects gives no rows and doesn't touch
+    other sources and days. Subjects per file and the reasons of failures are
+    written to ``report``, by default a new folder among the intermediate tables.
+    """
+    parsed = materialize(X.parse_documents(X.list_files(spark, root)), new_work_path(spark, "parsed-lists"))
+    X.document_report(parsed).write.parquet(report or new_work_path(spark, "list-file-report"))
+    entities, codes = X.us_tables(parsed)
+    return C.ofac_canonical(entities, codes, as_of).unionByName(C.un_canonical(X.un_table(parsed), as_of))
+
+
+def ingest_eu_snapshot(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF, report: str | None = None) -> DataFrame:
+    """Canonical rows of every subject of every European list document.
+
+    Documents that don't parse give no rows. ``report`` (by default a new folder
+    among the intermediate tables) gets one table of documents with their
+    subjects and errors, and one of snapshot days, FAILED where no document had a subject.
+    """
+    documents = read_table(spark, folder, "xml_files").select("path", F.lit("EU").alias("source"), "snapshot_day",
+                                                              F.encode("xml", "utf-8").alias("content"))
+    parsed = materialize(X.parse_documents(documents), new_work_path(spark, "parsed-eu"))
+    report = report or new_work_path(spark, "eu-report")
+    read = X.document_report(parsed)
+    read.write.parquet(f"{report}/documents")
+    (read.groupBy("snapshot_day").agg(F.sum(F.when(F.col("error").isNull(), F.col("subjects")).otherwise(0)).alias("subjects"))
+     .withColumn("status", F.when(F.col("subjects") > 0, "OK").otherwise("FAILED")).write.parquet(f"{report}/days"))
+    return C.eu_canonical(X.eu_table(parsed), as_of)
+
+
+def ingest_debarred_firms(spark: SparkSession, folder: str, as_of: str = C.DEFAULT_AS_OF) -> DataFrame:
+    """Canonical rows of the debarred firms on all crawled pages, each distinct entry once."""
+    pages = read_table(spark, folder, "crawl_pages")
+    return C.debarred_canonical(pages.select(F.explode(data_rows(F.col("html"))).alias("cells")), as_of)
+
+
+def link_subjects_across_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """One subject id for every record of the UN, European and disciplinary lists, over all snapshots."""
+    lists = [ingest_un_snapshot(spark, folder), ingest_siri_archives(spark, folder), ingest_eu_snapshot(spark, folder)]
+    parts = [rows.select("fuente", "origen_id", "nombres", "apellidos", "numero_documento", "fecha_nacimiento") for rows in lists]
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return link_subjects(materialize(rows.distinct(), new_work_path(spark, "list-records")))
+
+
 def scan_ofac_codes(spark: SparkSession, folder: str) -> DataFrame:
     """One normalised value per snapshot and code of the US list code table."""
     return C.ofac_code_values(read_table(spark, folder, "ofac_codes"))

@@ -32,8 +32,7 @@ def test_labelled_set_ids_are_sequential_and_unique(master):
 def test_negatives_are_unique_and_not_listed(master):
     neg = L.negatives(master, 500)
     assert neg.count() == 500
-    keys = neg.select(L.person_key(F.col("tipo_sujeto"), F.col("nombres"), F.col("apellidos")).alias("k"))
-    assert keys.distinct().count() == 500
+    assert neg.select("tipo_sujeto", "nombres", "apellidos").distinct().count() == 500
     share = neg.filter(F.col("tipo_sujeto") == L.NATURAL).count() / 500
     assert share == 0.85
 
