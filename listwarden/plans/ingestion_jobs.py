@@ -17,7 +17,7 @@ from ..functions.text import distinct_normalized
 from ..operators import canonical as C
 from ..operators import run as R
 from ..operators.subjects import link_subjects
-from ..schemas import CANONICAL_COLUMNS, FGN_COLUMNS
+from ..schemas import CANONICAL, CANONICAL_COLUMNS, FGN_COLUMNS
 from ..session import materialize, new_work_path
 from ..sources import list_xml as X
 from ..sources.html_tables import data_rows, xml_census
@@ -240,7 +240,8 @@ def ingestion_run(spark: SparkSession, folder: str, snapshot_day: str | None = N
     Reads the four list sources of that day and the European XML documents,
     projects them to canonical rows, gates each source on the quality rules,
     stages the accepted ones, merges them into a new master version built on
-    the staged history, writes the run report and counts the run's alerts.
+    the staged history, writes the run report and counts the run's alerts. A
+    source whose rows can't be read fails alone, and the report says why.
     """
     entities = read_table(spark, folder, "ofac_entities")
     day = snapshot_day or entities.agg(F.max("snapshot_day")).first()[0]
@@ -248,18 +249,20 @@ def ingestion_run(spark: SparkSession, folder: str, snapshot_day: str | None = N
     run_id = f"ingesta_{day}"
     root = root or new_work_path(spark, f"run-{day}")
     on_day = F.col("snapshot_day") == day
-    parts = [
-        C.ofac_canonical(entities.filter(on_day), read_table(spark, folder, "ofac_codes").filter(on_day), as_of),
-        C.un_canonical(read_table(spark, folder, "un_subjects").filter(on_day), as_of),
-        C.siri_canonical(A.records_as_columns(A.scan_delimited_tolerant(
+    sources = {
+        "OFAC_SDN": C.ofac_canonical(entities.filter(on_day), read_table(spark, folder, "ofac_codes").filter(on_day), as_of),
+        "UN": C.un_canonical(read_table(spark, folder, "un_subjects").filter(on_day), as_of),
+        "PACO_SIRI": C.siri_canonical(A.records_as_columns(A.scan_delimited_tolerant(
             read_table(spark, folder, "siri_archives").filter(on_day))), as_of),
-        C.fgn_canonical(read_table(spark, folder, "fgn_rows").filter(on_day), as_of),
-    ]
-    canon = parts[0].select(*CANONICAL_COLUMNS)
-    for p in parts[1:]:
-        canon = canon.unionByName(p.select(*CANONICAL_COLUMNS))
-    canon = materialize(canon.withColumn("load_seq", F.monotonically_increasing_id()), f"{root}/canonical")
+        "PACO_FGN": C.fgn_canonical(read_table(spark, folder, "fgn_rows").filter(on_day), as_of),
+    }
+    log = R.RunLog()
+    canon = spark.createDataFrame([], CANONICAL)
+    for key, rows in sources.items():
+        written = R.write_source(rows.select(*CANONICAL_COLUMNS), key, f"{root}/canonical/{key}", log)
+        canon = canon.unionByName(written) if written is not None else canon
+    canon = canon.withColumn("load_seq", F.monotonically_increasing_id())
     eu = read_table(spark, folder, "xml_files").filter(on_day)
     eu.select("path", xml_census(F.col("xml")).alias("census")).write.parquet(f"{root}/eu_census")
     return R.execute(canon, read_table(spark, folder, "staged_rows"), read_table(spark, folder, "run_reports"),
-                     run_id, as_of, root)
+                     run_id, as_of, root, log)
