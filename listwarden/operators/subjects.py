@@ -7,10 +7,10 @@ records never exist, and the records of a very common key are spread over tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import full_name_key, match_key
+from ..functions.text import full_name_key, match_key, py_strip
 from ..session import materialize, new_work_path
 from .screening import join_spread
 
@@ -83,3 +83,35 @@ def link_subjects(rows: DataFrame) -> DataFrame:
              .agg(F.sum("count").alias("n_records"), F.count("*").alias("n_sources")))
     return (join_spread(placed, sizes, "subject_id", "origen_id")
             .select("fuente", "origen_id", "subject_id", "n_records", "n_sources"))
+
+
+def profile_subjects(rows: DataFrame) -> DataFrame:
+    """One row per subject with every distinct name, document, date, nationality and sanction of its records.
+
+    ``rows`` are canonical rows with their ``snapshot_day``. Lists are sorted, hold no blanks
+    and are empty rather than NULL. Values are reduced to distinct ones per record, then per
+    subject, before lists are built, so repeated snapshots of a record add nothing.
+    """
+    def one(kind: str, value: Column) -> list[Column]:
+        return [F.struct(F.lit(kind).alias("kind"), value.alias("value"))]
+
+    def each(kind: str, values: Column) -> Column:
+        return F.transform(F.coalesce(values, F.array().cast("array<string>")), lambda v: one(kind, v)[0])
+
+    single = (one("names", F.concat_ws(" ", "nombres", "apellidos")) + one("documents", F.col("numero_documento"))
+              + one("birth_dates", F.col("fecha_nacimiento")) + one("sanctions", F.col("tipo_sancion")) + one("days", F.col("snapshot_day"))
+              + one("records", F.concat("fuente", F.lit(":"), "origen_id")) + one("fuentes", F.col("fuente")))
+    found = F.concat(F.array(*single), each("names", F.col("aliases")), each("nationalities", F.col("nacionalidad")))
+    rows = rows.where("origen_id IS NOT NULL")
+    values = (rows.select(F.concat("fuente", F.lit(":"), "origen_id").alias("node"), F.explode(found).alias("v"))
+              .select("node", "v.kind", "v.value").where(py_strip(F.col("value")) != "").distinct())
+    placed = link_subjects(rows).select(F.concat("fuente", F.lit(":"), "origen_id").alias("node"), "subject_id")
+    distinct = join_spread(values, placed, "node", "value").select("subject_id", "kind", "value").distinct()
+
+    def listed(kind: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.col("value")))).alias(kind)
+
+    day = F.when(F.col("kind") == "days", F.col("value"))
+    return distinct.groupBy("subject_id").agg(
+        *[listed(k) for k in ("records", "fuentes", "names", "documents", "birth_dates", "nationalities", "sanctions")],
+        F.min(day).alias("first_day"), F.max(day).alias("last_day"))

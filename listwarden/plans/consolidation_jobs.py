@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import listings as L
 from ..operators import merge as M
 from ..operators import quality as Q
+from ..operators.changes import subject_changes
 from ..operators.staging import StagingTable, dedupe_per_run
 from ..session import materialize, new_work_path
 from ..sources.tables import read_table
@@ -88,6 +89,11 @@ def listing_periods(spark: SparkSession, folder: str, root: str | None = None) -
     return L.listing_periods(staged, _reports(spark, folder))
 
 
+def subject_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Each field of a listed subject that a run changed, with the old and new value."""
+    return subject_changes(_staged(spark, folder), _reports(spark, folder))
+
+
 def stage_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Staged rows per run and record id, the last load winning."""
     kept, _ = M.stage_snapshot(_staged(spark, folder))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import evaluation as EV
 from ..operators import labelled as L
+from ..operators import matcher_comparison as MC
 from ..operators import screening as S
 from ..sources.tables import read_table
 from .screening_jobs import _inputs
@@ -118,6 +119,18 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     return ranked.select(F.col("rank").cast("int").alias("rank"), "model", "threshold", "recall", "precision", "f1")
 
 
+def compare_matchers_with_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every metric of the three matchers with its interval, and its lead over Levenshtein at the same threshold."""
+    pk, lk = _inputs(spark, folder)
+    return MC.metric_intervals(S.multi_model_winners(pk, lk, MODELS), [m.name for m in MODELS])
+
+
+def best_match_per_matcher(spark: SparkSession, folder: str) -> DataFrame:
+    """The list record that each of the three matchers picks for every party without a document hit."""
+    pk = S.party_keys(read_table(spark, folder, "parties"))
+    return MC.best_matches(pk, S.list_keys(_master(spark, folder)), MODELS)
+
+
 def calibrate_threshold_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Error rates and review volume of the default matcher for every (match, review) threshold pair."""
     return EV.calibrate(_winners(spark, folder))

@@ -16,7 +16,7 @@ from ..functions.hashing import content_hash, record_id
 from ..functions.text import distinct_normalized
 from ..operators import canonical as C
 from ..operators import run as R
-from ..operators.subjects import link_subjects
+from ..operators.subjects import link_subjects, profile_subjects
 from ..schemas import CANONICAL, CANONICAL_COLUMNS, FGN_COLUMNS
 from ..session import materialize, new_work_path
 from ..sources import list_xml as X
@@ -103,6 +103,17 @@ def link_subjects_across_lists(spark: SparkSession, folder: str) -> DataFrame:
     return link_subjects(materialize(rows.distinct(), new_work_path(spark, "list-records")))
 
 
+def subject_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every subject of the UN, European and disciplinary lists with all that its records say, over all snapshots."""
+    days = read_table(spark, folder, "siri_archives").select("archive_id", "snapshot_day")
+    lists = [ingest_un_snapshot(spark, folder), ingest_siri_archives(spark, folder).join(days, "archive_id"), ingest_eu_snapshot(spark, folder)]
+    columns = ["fuente", "origen_id", "nombres", "apellidos", "aliases", "numero_documento", "fecha_nacimiento", "nacionalidad",
+               "tipo_sancion", "snapshot_day"]
+    parts = [rows.select(*columns) for rows in lists]
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return profile_subjects(materialize(rows.distinct(), new_work_path(spark, "profile-records")))
+
+
 def scan_ofac_codes(spark: SparkSession, folder: str) -> DataFrame:
     """One normalised value per snapshot and code of the US list code table."""
     return C.ofac_code_values(read_table(spark, folder, "ofac_codes"))

@@ -54,3 +54,19 @@ def test_records_are_linked_by_document_or_name_and_year(spark):
 
 def test_no_records(spark):
     assert subjects.link_subjects(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_profiles_hold_every_value_once(spark):
+    """Made-up rows of two linked records and one without links, with blanks, NULLs and repeats."""
+    schema = SCHEMA + ", aliases array<string>, nacionalidad array<string>, tipo_sancion string, snapshot_day string"
+    rows = [("UN", "2", "ANA", "DIAZ", "7", None, ["A", " ", None], ["PE"], "S1", "20260105"),
+            ("UN", "2", "ANA", "DIAZ", "7", None, ["A", " ", None], ["PE"], "S1", "20260202"),
+            ("EU", "5", None, "ANITA", "7", "1970-01-01", None, None, None, "20260101"),
+            ("EU", "6", None, None, None, None, [], [], " ", "20260301"), ("EU", None, "LOST", None, "7", None, [], [], "S", "20260301")]
+    got = {r.subject_id: r.asDict() for r in subjects.profile_subjects(spark.createDataFrame(rows + rows[:2], schema)).collect()}
+    assert got == {
+        "EU:5": {"subject_id": "EU:5", "records": ["EU:5", "UN:2"], "fuentes": ["EU", "UN"], "names": ["A", "ANA DIAZ", "ANITA"],
+                 "documents": ["7"], "birth_dates": ["1970-01-01"], "nationalities": ["PE"], "sanctions": ["S1"],
+                 "first_day": "20260101", "last_day": "20260202"},
+        "EU:6": {"subject_id": "EU:6", "records": ["EU:6"], "fuentes": ["EU"], "names": [], "documents": [], "birth_dates": [],
+                 "nationalities": [], "sanctions": [], "first_day": "20260301", "last_day": "20260301"}}
