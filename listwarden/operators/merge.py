@@ -254,6 +254,35 @@ class MasterStore:
         last = log.orderBy(F.col("seq").desc()).first()
         return self.spark.read.parquet(last.path)
 
+    def catch_up(self, staged: DataFrame, reports: DataFrame) -> DataFrame:
+        """Merge all staged runs that aren't merged yet and return the master.
+
+        A new store folds the whole history into its first version in one pass.
+        After that each new run gives a version of its own, so a restart goes on after the
+        last merged run. ``<root>/stats`` gets the counts of each merged run.
+        """
+        done = self.merged_runs()
+        runs = [r for r in run_order(staged, reports).orderBy("run_rank").collect() if r.run_id not in done]  # one row per run
+        if not runs:
+            master = self.current()
+            return replay_master(staged, reports) if master is None else master
+        todo = self.spark.createDataFrame([(r.run_id,) for r in runs], "run_id string")
+        stats = merge_stats(staged, reports).join(F.broadcast(todo), "run_id")
+        stats.write.parquet(f"{self.root}/stats/{uuid.uuid4().hex}")
+        if not done:
+            path = f"{self.root}/versions/{len(runs):08d}-{uuid.uuid4().hex[:8]}"
+            replay_master(staged, reports).write.parquet(path)
+            self._add_to_log([(i + 1, r.run_id, path) for i, r in enumerate(runs)])
+            return self.spark.read.parquet(path)
+        rows = latest_in_run(staged, ["id_registro"])
+        for r in runs:
+            master = self.merge(r.run_id, rows.where(F.col("run_id") == r.run_id), r.started_at)
+        return master
+
+    def _add_to_log(self, entries: list[tuple[int, str, str]]) -> None:
+        log = self.spark.createDataFrame(entries, "seq long, run_id string, path string")
+        log.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+
     def merge(self, run_id: str, run_rows: DataFrame, started_at) -> DataFrame:
         """Merge one run (already deduplicated per id_registro) and log the new version."""
         log = self._log()
@@ -262,8 +291,7 @@ class MasterStore:
         t = F.lit(started_at).cast("timestamp")
         merged = merge_run(self.current(), run_rows, t)
         merged.write.parquet(path)
-        entry = self.spark.createDataFrame([(seq, run_id, path)], "seq long, run_id string, path string")
-        entry.write.mode("append").parquet(f"{self.root}/log")
+        self._add_to_log([(seq, run_id, path)])
         return self.spark.read.parquet(path)
 
 

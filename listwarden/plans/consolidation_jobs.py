@@ -116,9 +116,14 @@ def staging_sink(spark: SparkSession, folder: str, root: str | None = None) -> D
                                "fecha_ingesta", "origen_id")
 
 
-def merge_into_master(spark: SparkSession, folder: str) -> DataFrame:
-    """The master after replaying every staged run in time order, keyed by id_registro."""
-    return M.replay_master(_staged(spark, folder), _reports(spark, folder))
+def merge_into_master(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The master after merging every staged run in time order, keyed by id_registro.
+
+    ``root`` is the folder of the stored master: only runs it doesn't hold yet are
+    merged. Without one a new master is stored among the intermediate tables.
+    """
+    store = M.MasterStore(spark, root or new_work_path(spark, "master"))
+    return store.catch_up(_staged(spark, folder), _reports(spark, folder))
 
 
 def merge_insert_new(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,24 +158,9 @@ def merge_by_source_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def master_roundtrip(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Write the master to a new folder and read back the columns screening uses."""
-    master = merge_into_master(spark, folder)
+    master = M.replay_master(_staged(spark, folder), _reports(spark, folder))
     target = path or new_work_path(spark, "master")
     master.write.parquet(target)
     return spark.read.parquet(target).select(
         "id_registro", "fuente", "tipo_sujeto", "nombres", "apellidos", "aliases", "numero_documento",
         "fecha_nacimiento", "nacionalidad")
-
-
-def replay_runs_stepwise(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """The master built run by run through ``MasterStore`` (resumes after the last merged run)."""
-    staged, reports = _staged(spark, folder), _reports(spark, folder)
-    runs = M.run_order(staged, reports).orderBy("run_rank").collect()  # one row per run
-    store = M.MasterStore(spark, root or new_work_path(spark, "master-store"))
-    done = store.merged_runs()
-    per_run = M.latest_in_run(staged, ["id_registro"])
-    master = store.current()
-    for r in runs:
-        if r.run_id in done:
-            continue
-        master = store.merge(r.run_id, per_run.filter(F.col("run_id") == r.run_id), r.started_at)
-    return master

@@ -97,3 +97,16 @@ def test_burst_merge_reaches_the_replayed_master(two_runs):
     replay = {tuple(r) for r in M.replay_master(staged, reports).select(*cols).collect()}
     assert {tuple(r) for r in one_burst.select(*cols).collect()} == replay
     assert {tuple(r) for r in two_bursts.select(*cols).collect()} == replay
+
+
+def test_stored_master_merges_only_new_runs(two_runs, spark, scratch_dir):
+    staged, reports = two_runs
+    root = scratch_dir + "/stored"
+    M.MasterStore(spark, root).catch_up(staged.where("run_id = 'r1'"), reports)
+    master = M.MasterStore(spark, root).catch_up(staged, reports)
+    assert sorted(map(str, master.collect())) == sorted(map(str, M.replay_master(staged, reports).collect()))
+    versions = {r.path for r in spark.read.parquet(f"{root}/log").collect()}
+    assert M.MasterStore(spark, root).catch_up(staged, reports).count() == master.count() == 6
+    assert {r.path for r in spark.read.parquet(f"{root}/log").collect()} == versions and len(versions) == 2
+    stats = spark.read.parquet(f"{root}/stats/*").where("fuente IS NULL").collect()
+    assert sorted((r.run_id, r.seen, r.inserted, r.missing) for r in stats) == [("r1", 4, 4, 0), ("r2", 3, 2, 2)]
