@@ -174,11 +174,22 @@ def alert_quality_errors(reports: DataFrame) -> DataFrame:
                   F.col("quality_error_count").cast("string"))
 
 
+def _loaded() -> Column:
+    """Whether a run loaded a source successfully, for rows of ``_sources``."""
+    return ((F.col("run_status") != "FAILED") & F.col("finished_at").isNotNull()
+            & (F.col("s.status") == "OK") & (F.col("s.transform_status") == "OK"))
+
+
+def successful_loads(reports: DataFrame) -> DataFrame:
+    """When each source was loaded successfully, and by which run (the smallest id of several that finished together)."""
+    return (_sources(reports).where(_loaded()).groupBy("source_key", F.col("finished_at").alias("last_success"))
+            .agg(F.min("run_id").alias("run_id")))
+
+
 def alert_source_stale(reports: DataFrame, hours: int = STALE_HOURS) -> DataFrame:
     """Sources whose last successful load finished more than ``hours`` before the run started."""
     s = _sources(reports)
-    ok = ((F.col("run_status") != "FAILED") & F.col("finished_at").isNotNull()
-          & (F.col("s.status") == "OK") & (F.col("s.transform_status") == "OK"))
+    ok = _loaded()
     start_us = F.unix_micros(F.col("started_at"))
     w = Window.partitionBy("source_key").orderBy(start_us).rangeBetween(Window.unboundedPreceding, -1)
     with_last = s.withColumn("last", F.max(F.when(ok, F.col("finished_at"))).over(w))
