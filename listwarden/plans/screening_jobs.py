@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import merge as M
 from ..operators import screening as S
 from ..operators import word_screening as W
+from ..operators.vector_neighbours import nearest_same_label
 from ..session import materialize, new_work_path
 from ..sources.tables import read_ordered, read_table
 
@@ -142,6 +143,11 @@ def score_embedding(spark: SparkSession, folder: str) -> DataFrame:
     return S.centroid_scores(read_table(spark, folder, "embeddings"))
 
 
+def nearest_name_vectors(spark: SparkSession, folder: str, exact: bool = False) -> DataFrame:
+    """The most similar other vector with the same label for every name vector."""
+    return nearest_same_label(read_table(spark, folder, "embeddings"), exact)
+
+
 def _list_before_last_run(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(list before the latest staged run, the records it inserted or changed, all staged rows)."""
     staged = read_table(spark, folder, "staged_rows")
