@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import dated_screening as D
 from ..operators import merge as M
 from ..operators import screening as S
 from ..operators import word_screening as W
+from ..operators.stored import KeyedTable
 from ..operators.vector_neighbours import nearest_same_label
 from ..session import materialize, new_work_path
 from ..sources.tables import read_ordered, read_table
@@ -208,3 +210,33 @@ def rescreen_new_parties(spark: SparkSession, folder: str, earlier: DataFrame |
                .select("id_tercero"))
     updated = W.rescreen_changed_parties(pk, changed, earlier.drop("rescreened"), S.list_keys(S.current_list(staged)))
     return materialize(updated, new_work_path(spark, "screening-report"))
+
+
+def _dated_lists(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Keys of all list editions, the staged runs and the editions in force after each; the last two are small and stored."""
+    staged = read_table(spark, folder, "staged_rows")
+    runs = materialize(D.staged_runs(staged, read_table(spark, folder, "run_reports")), new_work_path(spark, "staged-runs"))
+    return D.edition_keys(staged, runs), runs, materialize(D.editions_in_force(staged, runs), new_work_path(spark, "editions"))
+
+
+def screen_parties_as_of_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each party was listed when it was last loaded or edited, by the lists as they stood then."""
+    pk = S.party_keys(read_table(spark, folder, "parties"))
+    return D.screen_as_of_change(pk, read_table(spark, folder, "party_changes"), *_dated_lists(spark, folder))
+
+
+def match_metrics_by_run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Matches per run and source, stored in ``root`` (a new table if not given).
+
+    Runs with stored metrics keep them, unless a new run started before them and so changed
+    their lists. A second call over the same runs screens nothing and adds nothing.
+    """
+    table = KeyedTable(spark, root or new_work_path(spark, "match-metrics"), ["run_id", "fuente"])
+    lk, runs, in_force = _dated_lists(spark, folder)
+    known = table.read()
+    if known is not None:
+        first = runs.join(known, "run_id", "left_anti").agg(F.min("run_rank")).first()[0]
+        if first is None:
+            return known
+        in_force = in_force.where(F.col("run_rank") >= first)
+    return table.upsert(D.match_metrics(S.party_keys(read_table(spark, folder, "parties")), lk, runs, in_force))
