@@ -14,10 +14,12 @@ from ..operators import dated_screening as D
 from ..operators import merge as M
 from ..operators import screening as S
 from ..operators import word_screening as W
+from ..operators.listings import latest_snapshots, rows_in_force
 from ..operators.stored import KeyedTable
 from ..operators.vector_neighbours import nearest_same_label
 from ..session import materialize, new_work_path
 from ..sources.tables import read_ordered, read_table
+from . import ingestion_jobs as I
 
 
 def _inputs(spark: SparkSession, folder: str, fold: bool = False):
@@ -240,3 +242,23 @@ def match_metrics_by_run(spark: SparkSession, folder: str, root: str | None = No
             return known
         in_force = in_force.where(F.col("run_rank") >= first)
     return table.upsert(D.match_metrics(S.party_keys(read_table(spark, folder, "parties")), lk, runs, in_force))
+
+
+def screen_parties_from_raw_lists(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    """Every party against all six lists as last published, from the raw inputs to the report.
+
+    A source's latest snapshot with any row counts, so that an empty or broken download
+    leaves the one before in force. ``report`` (by default a new folder among the
+    intermediate tables) gets the snapshot day used per source and its rows.
+    """
+    days = read_table(spark, folder, "siri_archives").select("archive_id", "snapshot_day").distinct()
+    sources = [I.ingest_ofac_snapshot(spark, folder), I.ingest_un_snapshot(spark, folder), I.ingest_fgn_snapshot(spark, folder),
+               I.ingest_eu_snapshot(spark, folder), I.ingest_siri_archives(spark, folder).join(days, "archive_id"),
+               I.ingest_debarred_firms(spark, folder).withColumn("snapshot_day", F.lit(None).cast("string"))]
+    columns = ["snapshot_day", "fuente", "origen_id", "nombres", "apellidos", "aliases", "numero_documento", "hash_contenido"]
+    path = new_work_path(spark, "raw-list-rows")
+    for rows in sources:
+        rows.select(*columns).write.mode("append").parquet(path)
+    rows = spark.read.parquet(path)
+    latest = materialize(latest_snapshots(rows), report or new_work_path(spark, "snapshots-used"))
+    return W.screen_by_source_record(S.party_keys(read_table(spark, folder, "parties")), rows_in_force(rows, latest))
