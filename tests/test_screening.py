@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from listwarden.operators import evaluation as EV
 from listwarden.operators import screening as S
+from listwarden.plans import screening_jobs
+
+from .conftest import data_dir
 
 LIST_ROWS = [
     ("W1", "UN", "MARTA SOLIS", None, ["MARTHA SOLIZ", "LA JEFA"], "AB-123"),
@@ -140,3 +143,9 @@ def test_key_level_winners_equal_brute_force_pairs(spark, scorer):
            for r in fast.filter(F.col("id_registro").isNotNull()).collect()}
     want = {r.id_tercero: (r.id_registro, round(r.score, 12), r.is_alias, r.nombre_lista) for r in brute.collect()}
     assert got == want and len(got) > 100
+
+
+def test_reports_reuse_the_stored_winners(spark):
+    """However a report is filtered and sorted, its plan reads stored keys and winners, not the landed tables again."""
+    report = screening_jobs.screening_report(spark, data_dir("sf0.001"))
+    assert report.inputFiles() and not [f for f in report.inputFiles() if "parties.parquet" in f or "staged_rows.parquet" in f]
