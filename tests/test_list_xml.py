@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
 
 from listwarden.plans import ingestion_jobs
+from listwarden.session import settings
 from listwarden.sources import list_xml
 
 US = """<?xml version="1.0"?><s:data xmlns:s="urn:x">
@@ -53,6 +55,24 @@ def test_subjects_come_one_at_a_time():
         list(rows)
 
 
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig", "utf-16", "latin-1"])
+def test_files_are_parsed_in_pieces(spark, tmp_path, encoding):
+    """A large file arrives in many ordered pieces; ends with and without a line break and a cut end keep their meaning."""
+    declared = "" if encoding.startswith("utf") else f'<?xml version="1.0" encoding="{encoding}"?>'
+    text = declared + "<L>" + "".join(f"<ENTITY><DATAID>{i}</DATAID><FIRST_NAME>a > é</FIRST_NAME></ENTITY>" for i in range(6000)) + "</L>"
+    for day, end in {"1": text, "2": text + "\n", "3": text[:-1]}.items():
+        os.makedirs(tmp_path / "UN" / day)
+        (tmp_path / "UN" / day / "list.xml").write_bytes(end.encode(encoding))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        pieces = list_xml.file_pieces(spark, str(tmp_path)).where("path LIKE '%/UN/1/%'")
+        assert pieces.count() > 2 and pieces.agg({"size": "max"}).first()[0] > 2 * max(len(r.content) for r in pieces.collect())
+        parsed = list_xml.parse_files(spark, str(tmp_path)).collect()
+    ends = {r.snapshot_day: (r.subjects, r.error) for r in parsed if r.part == "end"}
+    assert ends["1"] == ends["2"] == (6000, None) and "ExpatError" in ends["3"][1]
+    first = [json.loads(r.body) for r in parsed if r.snapshot_day == "1" and r.part != "end"]
+    assert [b["dataid"] for b in first] == [str(i) for i in range(6000)] and {b["first_name"] for b in first} == {"a > é"}
+
+
 def test_european_documents(spark, tmp_path):
     subjects = """<e:any logicalId=" 5 "><e:designation>9</e:designation><e:nameAlias wholeName=" "/><e:nameAlias wholeName="Ana &#38; Co & Sons"/>
         <e:nameAlias wholeName="AT&T"/><e:nameAlias wholeName="at&amp;t"/><e:person><e:birthdate year="1950"/><e:birthdate year="1951"/></e:person></e:any>
