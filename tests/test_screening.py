@@ -149,3 +149,13 @@ def test_reports_reuse_the_stored_winners(spark):
     """However a report is filtered and sorted, its plan reads stored keys and winners, not the landed tables again."""
     report = screening_jobs.screening_report(spark, data_dir("sf0.001"))
     assert report.inputFiles() and not [f for f in report.inputFiles() if "parties.parquet" in f or "staged_rows.parquet" in f]
+
+
+def test_long_tiles_meet_each_pair_once(spark):
+    parties = spark.createDataFrame([("A", f"P{i}") for i in range(90)], "block string, nombre_full string")
+    names = spark.createDataFrame([("A", f"N{i}") for i in range(70)], "block string, name_key string")
+    for stretch, list_parts in ((1.0, 7), (4.0, 2)):
+        p, v = S.salted_units(parties, names, 100, "nombre_full", stretch=stretch)
+        pairs = p.join(v, S.TILE_KEYS)
+        assert pairs.count() == pairs.select("nombre_full", "name_key").distinct().count() == 90 * 70
+        assert v.select("_ls").distinct().count() == list_parts
