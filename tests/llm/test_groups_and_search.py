@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from listwarden.llm.components import connected_components
-from listwarden.llm.jaccard_join import dividing_size, first_ones, group_similar, shingle_set, to_share
+from listwarden.llm import jaccard_join
+from listwarden.llm.jaccard_join import dividing_size, first_ones, group_similar, postings, sets_of, shingle_set, to_share
 from listwarden.llm.maxscore_search import search
 from listwarden.llm.template_decontamination import find_leaks
 
@@ -62,6 +63,31 @@ def test_groups_of_an_empty_table(spark):
     assert group_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_entries_are_listed_in_shares_that_add_up(spark):
+    texts = [" ".join(f"w{(i * k) % 23}" for k in range(9 + i % 7)) for i in range(12)]
+    docs = spark.createDataFrame([(t,) for t in texts], "_text string")
+    none = np.zeros(0, np.uint64)
+    whole = sorted(postings(docs, 5, 80, 6, none).collect())
+    shares = [postings(docs, 5, 80, 6, none, k, 3).collect() for k in range(3)]
+    assert all(shares) and sorted(sum(shares, [])) == whole
+
+
+def test_sets_are_read_without_shuffling_texts(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"a b c d e f{i}") for i in range(40)], "_key long, _text string")
+    firsts = docs.select((F.col("_key") + 100).alias("id"), F.col("_key").alias("least_key"))
+    plans, store = [], jaccard_join.saved
+
+    def noted(table, name):
+        plans.append((name, table._jdf.queryExecution().executedPlan().toString()))
+        return store(table, name)
+
+    monkeypatch.setattr(jaccard_join, "saved", noted)
+    found = sets_of(docs, firsts, firsts.select("id"), 5, most_keys=10).collect()
+    assert {r["id"]: r["shingles"] for r in found} == {i + 100: shingle_set(f"a b c d e f{i}").view(np.int64).tolist() for i in range(40)}
+    reads = [plan for name, plan in plans if name == "jaccard-sets"]
+    assert len(reads) > 1 and all("BroadcastHashJoin" in plan for plan in reads)
+
+
 def test_prefix_lengths_hold_the_promised_common_ones():
     rng = random.Random(3)
     for _ in range(2000):
